@@ -117,3 +117,16 @@ def reporting_run_date(ts: Column | str) -> Column:
     d = ts.cast("date")
     at_midnight = ts == d.cast("timestamp_ntz")
     return F.when(at_midnight, F.next_day(d, "Mon")).otherwise(F.next_day(F.date_add(d, 1), "Mon"))
+
+
+def last_sunday_of(run_date: dt.date | str) -> dt.date:
+    """``last_sunday`` for one run date, on the driver (a literal window bound)."""
+    d = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+    return d - dt.timedelta(days=d.weekday() + 1)
+
+
+def as_date(value: dt.date | str) -> dt.date:
+    """A date parameter given as a date or ISO text."""
+    if isinstance(value, dt.datetime):
+        return value.date()
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

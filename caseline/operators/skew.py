@@ -116,3 +116,22 @@ def left_join_many(
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     unmatched = unmatched.withColumn(matched_flag, F.lit(False))
     return matched.unionByName(unmatched)
+
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = 1_000_000, seed_column: str = "_piece") -> DataFrame:
+    """Emit each row ``times`` times, spreading large repeat counts over many tasks.
+
+    A row that must be repeated millions of times (a group of identical copies holding a
+    large share of a table) is first cut into pieces of at most ``chunk`` repeats; the
+    pieces are hash-partitioned, and only then expanded, so no single task generates a
+    whole hot group. ``times`` names an integer column; the column is dropped.
+    """
+    n = F.col(times)
+    pieces = df.where(n > 0).withColumn(
+        seed_column, F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk)).cast("int") - 1))
+    )
+    spread = pieces.repartition(seed_column, *[c for c in df.columns if c != times][:1])
+    length = F.least(F.lit(chunk), n - F.col(seed_column) * F.lit(chunk)).cast("int")
+    return spread.withColumn("_rep", F.explode(F.sequence(F.lit(1), length))).drop(
+        "_rep", seed_column, times
+    )
