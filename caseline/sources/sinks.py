@@ -30,6 +30,9 @@ CSV_OPTIONS = {
 }
 
 
+EMPTY_PLACEHOLDER = "\u0000"
+
+
 def window_folder(root: str, date_from: dt.date | str, date_to: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{dt.date.fromisoformat(str(date_from)).isoformat()}_{dt.date.fromisoformat(str(date_to)).isoformat()}"
 
@@ -46,10 +49,18 @@ def report_sink(report: DataFrame, root: str, date_from: dt.date | str, date_to:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """A published folder read back as text: one row per report row, columns as headers."""
+    """A published folder read back as text: one row per report row, columns as headers.
+
+    An unquoted empty field reads as null and a quoted one as ''. The CSV reader turns both
+    into null when they share a spelling, so quoted empties are read as a NUL placeholder
+    first and mapped back to ''.
+    """
     schema = T.StructType([T.StructField(h, T.StringType()) for h in REPORT_HEADERS])
     reader = spark.read.schema(schema).option("multiLine", "true")
     for key, value in CSV_OPTIONS.items():
-        if key not in ("emptyValue",):
+        if key != "emptyValue":
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    raw = reader.option("emptyValue", EMPTY_PLACEHOLDER).csv(path)
+    return raw.select(
+        *[F.when(F.col(h) == EMPTY_PLACEHOLDER, F.lit("")).otherwise(F.col(h)).alias(h) for h in REPORT_HEADERS]
+    )
