@@ -15,13 +15,9 @@ fixed when the query starts); restart the query to pick up new details.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caseline.functions.dates import reporting_run_date
 from caseline.functions.text import match_key
@@ -109,31 +105,37 @@ def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame,
     )
 
 
-def _first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.exists
-    frames = [b for b in batches if len(b)]
-    if seen or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["loaded_at"].idxmin()]]
-
-
 def stream_dedup_cases(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each case id once: its least-loaded_at row, however late a repeat arrives.
 
-    Per-key state is one flag. Within a micro-batch the key's rows are compared by
-    loaded_at; later batches only bring later loads of a file-ordered extract.
+    A streaming aggregate keeps, per case id, the least row by loaded_at (ties broken by the
+    other columns) and the micro-batch times at which the id was first and last seen. The
+    batch time is fixed per micro-batch and kept in the offset log, so a replayed batch
+    sees the same value. Each batch's updated ids whose first and last sighting are this
+    batch are new, and only those are written, into a folder per batch id that a replay
+    overwrites. Later batches only bring later loads of a file-ordered extract, so the
+    first emitted row is the least one.
     """
     columns = [f.name for f in CASES.fields]
-    first = stream.groupBy("case_id").applyInPandasWithState(
-        _first_version,
-        outputStructType=CASES,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    payload = [c for c in columns if c not in ("case_id", "loaded_at")]
+    state = stream.withColumn("_seen", F.current_timestamp()).groupBy("case_id").agg(
+        F.min(F.struct("loaded_at", *payload)).alias("_least"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        rows = new.select("case_id", *[F.col(f"_least.{c}").alias(c) for c in payload + ["loaded_at"]])
+        rows.select(*columns).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
     )
-    return _run(first.select(*columns), out_path, checkpoint)
 
 
 def stream_late_rows(stream: DataFrame, out_path: str, checkpoint: str, run_time: str = "06:00") -> StreamingQuery:
