@@ -180,9 +180,8 @@ def excluded_rows_audit(
     Columns: case_id, class_code, case_type, title, field_value, first_rule.
     """
     pairs = _window_pairs(cases, info, date_from, date_to, rules)
-    joined = left_join_many(
-        pairs, fields.select("case_id", "field_value"), "case_id", "_has_field", **skew_options
-    )
+    window_fields = fields.select("case_id", "field_value").join(pairs.select("case_id"), "case_id", "left_semi")
+    joined = left_join_many(pairs, window_fields, "case_id", "_has_field", **skew_options)
     p3 = F.when(~F.col("_has_field"), F.lit(True)).otherwise(field_allowed(rules))
     first = F.when(~F.col("_p2"), 2).when(~p3, 3)
     for k in (4, 5, 6, 7, 8, 9, 10):

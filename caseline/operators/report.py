@@ -90,15 +90,24 @@ def reportable_rows(
     case_filter: Column,
     rules: RuleSet = WEEKLY_RULES,
     case_columns: tuple[str, ...] = ("case_id", "case_number", "case_ts", "title"),
+    narrow_fields: bool = True,
 ) -> DataFrame:
     """Case-detail pairs that pass every rule, without multiplying by field rows.
 
     ``case_filter`` selects the case rows (the window, or any time for a backfill). A case
     is dropped by the field rule exactly when it has field rows and none of them allows it.
+
+    With ``narrow_fields`` (for windows that hold a small share of all cases) the blocked
+    cases are semi-joined to the window's case ids. That lets the optimizer build a bloom
+    filter from the window's ids and apply it to the custom-field scan, below the
+    aggregate, so only the window's field rows are shuffled; the filter has a fixed
+    maximum size, whatever the window holds.
     """
     c = cases.where(case_filter & all_pass(case_rules(rules).values())).select(*case_columns)
     i = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
     blocked = field_filter_flags(fields, rules).where(~F.col("allowed")).select("case_id")
+    if narrow_fields:
+        blocked = blocked.join(c.select("case_id"), "case_id", "left_semi")
     return c.join(i, "case_id", "inner").join(blocked, "case_id", "left_anti")
 
 
@@ -144,9 +153,12 @@ def apply_rules(
     ).select("case_id", "case_number", "case_ts", "class_code", "title")
     i = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
     pairs = c.join(i, "case_id", "inner")
-    allowed = fields.where(field_allowed(rules)).select("case_id", "field_value")
+    # Only the window's field rows matter; the semi join lets a bloom filter of the window's
+    # ids prune the field scan before hot keys are counted and rows are shuffled.
+    window_fields = fields.join(c.select("case_id"), "case_id", "left_semi")
+    allowed = window_fields.where(field_allowed(rules)).select("case_id", "field_value")
     with_field = skew_join(pairs, allowed, "case_id", "inner", **skew_options)
-    without_field = pairs.join(fields.select("case_id").distinct(), "case_id", "left_anti").withColumn(
+    without_field = pairs.join(window_fields.select("case_id").distinct(), "case_id", "left_anti").withColumn(
         "field_value", F.lit(None).cast("string")
     )
     columns = ["case_id", "case_number", "case_ts", "class_code", "title", "case_type", "address", "field_value"]

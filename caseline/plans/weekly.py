@@ -314,7 +314,9 @@ def weekly_backfill(tables: CaseTables, rules: RuleSet = WEEKLY_RULES) -> DataFr
     Each reportable row goes to the run whose window first covers it; rows are then
     de-duplicated within each run. Columns: run_date and the five report columns.
     """
-    rows = reportable_rows(tables.cases, tables.info, tables.fields, F.col("case_ts").isNotNull(), rules)
+    rows = reportable_rows(
+        tables.cases, tables.info, tables.fields, F.col("case_ts").isNotNull(), rules, narrow_fields=False
+    )
     labelled = rows.select(reporting_run_date("case_ts").alias("run_date"), *report_columns())
     return distinct_rows(labelled, by=("run_date",))
 

@@ -1,7 +1,8 @@
 """Session settings and the shared work folder.
 
 ``build_session`` gives the settings the jobs are written for: adaptive execution (runtime
-join re-planning, partition coalescing, skew splitting), ANSI mode, and no web UI.
+join re-planning, partition coalescing, skew splitting), runtime bloom filters, ANSI mode,
+the RocksDB state store for streaming, and no web UI.
 ``work_folder`` hands out a fresh folder under the cluster's shared checkpoint folder for
 job outputs and stream checkpoints; it never falls back to a machine-local folder on a
 cluster.
@@ -34,6 +35,11 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Bloom filters built from a selective side (a report window's case ids) prune the
+        # big side's scan. Their size is capped by maxNumBits, so the creation side may be
+        # large without the filter growing.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1024GB",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
