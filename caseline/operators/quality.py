@@ -100,13 +100,13 @@ def validate_extracts(cases: DataFrame, info: DataFrame, fields: DataFrame, **sk
 
 
 def _window_pairs(cases: DataFrame, info: DataFrame, date_from, date_to, rules: RuleSet) -> DataFrame:
-    """Case-detail pairs in the window with each case and detail rule as a definite verdict."""
-    verdicts = {**case_rules(rules), **info_rules(rules)}
+    """Case-detail pairs in the window with each case and detail rule as a definite outcome."""
+    outcomes = {**case_rules(rules), **info_rules(rules)}
     c = cases.where(date_range("case_ts", date_from, date_to)).select(
         "case_id", "case_number", "case_ts", "class_code", "title"
     )
     pairs = c.join(info.select("case_id", "case_type", "address"), "case_id", "inner")
-    return pairs.select("*", *[passes(p).alias(f"_p{k}") for k, p in verdicts.items()])
+    return pairs.select("*", *[passes(p).alias(f"_p{k}") for k, p in outcomes.items()])
 
 
 CASE_INFO_RULES = (2, 4, 5, 6, 7, 8, 9, 10)

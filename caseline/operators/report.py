@@ -8,7 +8,7 @@ exclude them (the field rule reduced to one row per case first, see
 under ``match_key``, and ascending case date.
 
 ``apply_rules`` is the literal form of the same filter: one row per passing combination of
-case row, detail row and field row, with repeats. It is the reference for audits that
+case row, detail row and field row, with repeats. It is the basis for audits that
 count joined rows.
 """
 

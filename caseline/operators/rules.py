@@ -191,5 +191,5 @@ def all_pass(predicates) -> Column:
 
 
 def passes(predicate: Column) -> Column:
-    """A predicate read as a definite verdict: unknown counts as failing."""
+    """A predicate read as a definite outcome: unknown counts as failing."""
     return F.coalesce(predicate, F.lit(False))
