@@ -24,6 +24,7 @@ from caseline.operators import report as R
 from caseline.operators import rules as RU
 from caseline.operators import summary as S
 from caseline.plans import weekly as W
+from caseline.schemas import CASES
 from caseline.session import work_folder
 from caseline.sources import sinks
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
@@ -501,7 +502,7 @@ def _stream_run(spark: SparkSession, tables_dir: str, name: str, start, out_root
     from caseline.streaming import reports as ST
 
     out_root = out_root or work_folder(spark, name)
-    stream = ST.case_stream(spark, tables_dir, file_glob="cases.parquet")
+    stream = ST.table_stream(spark, table_path(tables_dir, "cases"))
     query = start(ST, stream, f"{out_root}/output", f"{out_root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out_root}/output")
@@ -523,8 +524,9 @@ def stream_weekly_counts(spark: SparkSession, tables_dir: str, out_root: str | N
 
 def stream_dedup_cases(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Each case id once, from the streamed extract, as its earliest-loaded row."""
-    return _stream_run(spark, tables_dir, "stream_dedup_cases",
-                       lambda ST, s, o, c: ST.stream_dedup_cases(s, o, c), out_root)
+    out = _stream_run(spark, tables_dir, "stream_dedup_cases",
+                      lambda ST, s, o, c: ST.stream_dedup_cases(s, o, c), out_root)
+    return out.select(*CASES.fieldNames())
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str, run_time: str = "06:00", out_root: str | None = None) -> DataFrame:

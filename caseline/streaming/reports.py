@@ -39,6 +39,16 @@ def case_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the case table at ``path``, a folder of files or a single file."""
+    files = spark.read.schema(CASES).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
+    if single:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return case_stream(spark, folder, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+    return case_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+
+
 def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
     return (
         query_df.writeStream.format("parquet")
@@ -114,7 +124,8 @@ def stream_dedup_cases(stream: DataFrame, out_path: str, checkpoint: str) -> Str
     sees the same value. Each batch's updated ids whose first and last sighting are this
     batch are new, and only those are written, into a folder per batch id that a replay
     overwrites. Later batches only bring later loads of a file-ordered extract, so the
-    first emitted row is the least one.
+    first emitted row is the least one. Read the output with the case columns selected
+    (the per-batch folders add a ``batch`` partition column).
     """
     columns = [f.name for f in CASES.fields]
     payload = [c for c in columns if c not in ("case_id", "loaded_at")]
