@@ -8,12 +8,8 @@ IN lists and DISTINCT can all be written on it. Only U+0020 counts as a space an
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -48,23 +44,19 @@ def halve_spaces(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit("  "), F.lit(" "))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_udf(values: pd.Series) -> pd.Series:
-    present = values.notna()
-    out = values.copy()
-    out[present] = values[present].map(lambda s: unicodedata.normalize("NFC", s))
-    return out
-
-
 def nfc(c: Column | str) -> Column:
     """Unicode NFC form (a letter plus combining mark becomes the composed letter).
 
-    Spark has no built-in normalizer, so this is an Arrow-batched pandas UDF. Only values
-    that hold a combining mark are sent to Python; all others pass through on the JVM.
+    Spark SQL has no normalization function, but Spark ships ICU4J (for its collations),
+    whose static ``Normalizer.compose(text, false)`` is NFC. It is called with the built-in
+    ``reflect`` on the JVM, only for values that hold a combining mark; all other values,
+    nulls included, pass through unchanged.
     """
     c = _col(c)
-    needs = c.rlike(r"\p{M}")
-    return F.coalesce(_nfc_udf(F.when(needs, c)), c)
+    composed = F.call_function(
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)
+    )
+    return F.when(c.rlike(r"\p{M}"), composed).otherwise(c)
 
 
 def address_key(c: Column | str) -> Column:

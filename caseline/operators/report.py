@@ -169,20 +169,23 @@ def number_rows(ordered: DataFrame, column: str = "position") -> DataFrame:
     """Number the rows of a sorted DataFrame 1..n in its order, without a single-task sort.
 
     The sorted rows are checkpointed so their partitions are fixed, each partition's row
-    count is taken (one small row per partition), running offsets are computed over those
-    counts, and each row's position is its partition's offset plus its index within the
-    partition.
+    count is taken (one number per partition reaches the driver), running offsets are
+    computed from those counts, and each row's position is its partition's offset plus its
+    index within the partition. The offsets table has one row per partition and is
+    broadcast.
     """
-    from pyspark.sql import Window
-
     fixed = ordered.checkpoint(eager=True)
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_offset") + index + 1).alias(column), *ordered.columns
+    sizes = sorted(
+        (r["_pid"], r["_n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
     )
+    offsets, total = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, total))
+        total += n
+    spark = ordered.sparkSession
+    table = F.broadcast(spark.createDataFrame(offsets, "_pid int, _offset long"))
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.join(table, "_pid").select((F.col("_offset") + index + 1).alias(column), *ordered.columns)
