@@ -16,10 +16,10 @@ from caseline.operators.rules import (
     WEEKLY_RULES,
     RuleSet,
     case_rules,
-    date_range,
     field_allowed,
     info_rules,
     passes,
+    window_filter,
 )
 from caseline.operators.skew import left_join_many, repeat_rows, skew_join
 from caseline.schemas import CASES
@@ -102,7 +102,7 @@ def validate_extracts(cases: DataFrame, info: DataFrame, fields: DataFrame, **sk
 def _window_pairs(cases: DataFrame, info: DataFrame, date_from, date_to, rules: RuleSet) -> DataFrame:
     """Case-detail pairs in the window with each case and detail rule as a definite outcome."""
     outcomes = {**case_rules(rules), **info_rules(rules)}
-    c = cases.where(date_range("case_ts", date_from, date_to)).select(
+    c = cases.where(window_filter(cases, date_from, date_to)).select(
         "case_id", "case_number", "case_ts", "class_code", "title"
     )
     pairs = c.join(info.select("case_id", "case_type", "address"), "case_id", "inner")

@@ -27,9 +27,9 @@ from caseline.operators.rules import (
     RuleSet,
     all_pass,
     case_rules,
-    date_range,
     field_allowed,
     info_rules,
+    window_filter,
 )
 from caseline.operators.skew import skew_join
 from caseline.schemas import REPORT_COLUMNS
@@ -127,7 +127,7 @@ def new_cases_report(
     A case with two distinct addresses gives two rows; two cases with the same cleaned
     output give one.
     """
-    rows = reportable_rows(cases, info, fields, date_range("case_ts", date_from, date_to), rules)
+    rows = reportable_rows(cases, info, fields, window_filter(cases, date_from, date_to), rules)
     report = distinct_rows(rows.select(*report_columns()), case_sensitive)
     return order_report(report) if ordered else report
 
@@ -149,7 +149,7 @@ def apply_rules(
     field_value.
     """
     c = cases.where(
-        date_range("case_ts", date_from, date_to) & all_pass(case_rules(rules).values())
+        window_filter(cases, date_from, date_to) & all_pass(case_rules(rules).values())
     ).select("case_id", "case_number", "case_ts", "class_code", "title")
     i = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
     pairs = c.join(i, "case_id", "inner")

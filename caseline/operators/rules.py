@@ -95,6 +95,27 @@ def date_range(c: Column | str, date_from: dt.date | str, date_to: dt.date | str
     return (c >= midnight(date_from)) & (c <= midnight(date_to))
 
 
+def window_filter(cases, date_from: dt.date | str, date_to: dt.date | str,
+                  ts_column: str = "case_ts") -> Column:
+    """Rule 1 for a case table, plus partition pruning when the table has a month column.
+
+    On the month-partitioned layout (see ``sources.layout``) the month bounds prune whole
+    partition folders before any file is opened; the exact time bounds still apply.
+    """
+    from caseline.sources.layout import MONTH_COLUMN
+
+    exact = date_range(ts_column, date_from, date_to)
+    if MONTH_COLUMN not in cases.columns:
+        return exact
+    lo = F.date_format(F.lit(_as_date(date_from)), "yyyy-MM")
+    hi = F.date_format(F.lit(_as_date(date_to)), "yyyy-MM")
+    return exact & F.col(MONTH_COLUMN).between(lo, hi)
+
+
+def _as_date(d: dt.date | str) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+
+
 def exclude_codes(c: Column | str, codes: tuple[str, ...]) -> Column:
     """Rule 2: the folded code is not one of ``codes``."""
     return ~match_key(c).isin(_folded(codes))

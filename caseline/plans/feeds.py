@@ -7,7 +7,8 @@ arrays, and that row travels with the feed's candidate rows through a broadcast
 the feed: the table has one row per feed, so its size is bounded by the number of feeds.
 The rules are then evaluated with built-in array functions (``array_contains``,
 ``exists``, ``like`` on a per-feed pattern), so rule changes need no code change and no
-Python runs per row. A rule a feed does not list excludes nothing.
+Python runs per row. A rule a feed does not list excludes nothing. The rule table is
+counted first; it is broadcast only below ``RULE_ROWS_LIMIT`` rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from caseline.functions.dates import as_date, last_sunday_of
 from caseline.functions.text import match_key
 from caseline.operators.cursors import current_cursors
 from caseline.operators.report import distinct_rows, report_columns
-from caseline.operators.rules import RuleSet, date_range
+from caseline.operators.rules import RuleSet, window_filter
 from caseline.schemas import REPORT_COLUMNS
 from caseline.sources.tables import CaseTables
 
@@ -38,8 +39,10 @@ RULE_TABLE = T.StructType(
 LIST_RULES = ("excluded_codes", "excluded_field_values", "excluded_case_types", "title_terms", "title_fragments")
 SINGLE_RULES = ("excluded_type_prefix", "excluded_title", "excluded_title_pattern")
 
-# Largest number of (feed, day) rows the calendar broadcast may hold.
+# Largest number of rows a driver-built or rule-derived lookup table may hold and still be
+# broadcast; larger ones join by shuffle.
 CALENDAR_LIMIT = 2_000_000
+RULE_ROWS_LIMIT = 1_000_000
 
 
 def rule_rows(feed: str, rules: RuleSet) -> list[tuple]:
@@ -124,6 +127,12 @@ def feed_rule_sets(
     and at least one rule row. Columns: feed and the five report columns.
     """
     date_to = last_sunday_of(as_date(run_date))
+    rule_count = rule_table.count()
+    small_rules = rule_count <= RULE_ROWS_LIMIT
+
+    def bounded(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small_rules else df
+
     ruled = {r["feed"] for r in rule_table.select("feed").distinct().collect()}
     current = current_cursors(cursors).collect()
     starts = {
@@ -144,21 +153,24 @@ def feed_rule_sets(
     days = spark.createDataFrame(calendar, "feed string, _day date")
     if len(calendar) <= CALENDAR_LIMIT:
         days = F.broadcast(days)
-    arrays = F.broadcast(feed_rule_arrays(rule_table.where(F.col("feed").isin(list(starts)))))
+    arrays = bounded(feed_rule_arrays(rule_table.where(F.col("feed").isin(list(starts)))))
 
-    cases = tables.cases.where(date_range("case_ts", min(starts.values()), date_to)).select(
+    cases = tables.cases.where(window_filter(tables.cases, min(starts.values()), date_to)).select(
         "case_id", "case_number", "case_ts", "class_code", "title"
     )
     pairs = cases.join(tables.info.select("case_id", "case_type", "address"), "case_id", "inner")
     per_feed = pairs.join(days, F.col("_day") == F.col("case_ts").cast("date"), "inner").join(arrays, "feed")
     kept = per_feed.where(_feed_rules_pass())
 
-    blocked, null_only = _blocked_by_fields(tables.fields, rule_table.where(F.col("feed").isin(list(starts))))
+    blocked, null_only = _blocked_by_fields(
+        tables.fields, rule_table.where(F.col("feed").isin(list(starts))), broadcast_rules=small_rules
+    )
     rows = kept.join(blocked, ["feed", "case_id"], "left_anti").join(null_only, "case_id", "left_anti")
     return distinct_rows(rows.select("feed", *report_columns()), by=("feed",)).select("feed", *REPORT_COLUMNS)
 
 
-def _blocked_by_fields(fields: DataFrame, rule_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _blocked_by_fields(fields: DataFrame, rule_table: DataFrame,
+                       broadcast_rules: bool = True) -> tuple[DataFrame, DataFrame]:
     """Cases the custom-field rule drops: (feed, case_id) pairs, and case ids for all feeds.
 
     A (feed, case) pair is blocked when the case has field rows and none is allowed by the
@@ -178,7 +190,7 @@ def _blocked_by_fields(fields: DataFrame, rule_table: DataFrame) -> tuple[DataFr
         .select("feed", match_key("value").alias("value_key"))
         .distinct()
     )
-    hits = values.join(F.broadcast(excluded), "value_key").groupBy("feed", "case_id").agg(
+    hits = values.join(F.broadcast(excluded) if broadcast_rules else excluded, "value_key").groupBy("feed", "case_id").agg(
         F.count(F.lit(1)).alias("_hits")
     )
     all_excluded = hits.join(per_case, "case_id").where(F.col("_hits") >= F.col("_values")).select("feed", "case_id")

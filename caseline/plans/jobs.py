@@ -366,7 +366,8 @@ def since_cursor(spark: SparkSession, tables_dir: str, feed: str = DEFAULT_FEED,
     """Case rows a feed's next run must consider: cursor date through the last Sunday."""
     cursor = C.feed_cursor(load_cursors(spark, tables_dir), feed)
     date_to = D.last_sunday_of(D.as_date(run_date))
-    return _cases(spark, tables_dir).where(RU.date_range("case_ts", cursor, date_to)).select(
+    cases = _cases(spark, tables_dir)
+    return cases.where(RU.window_filter(cases, cursor, date_to)).select(
         "case_id", "case_ts", F.lit(cursor).alias("date_from"), F.lit(date_to).alias("date_to")
     )
 
@@ -478,7 +479,9 @@ def report_revisions(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FRO
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "cases") -> DataFrame:
     """A case table read with its declared schema after a schema check."""
-    return read_declared(spark, tables_dir, name)
+    from caseline.schemas import TABLES
+
+    return read_declared(spark, tables_dir, name).select(*TABLES[name].fieldNames())
 
 
 def parameterized_query(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:

@@ -31,7 +31,7 @@ from caseline.operators.report import (
     report_columns,
     reportable_rows,
 )
-from caseline.operators.rules import WEEKLY_RULES, RuleSet, date_range
+from caseline.operators.rules import WEEKLY_RULES, RuleSet, window_filter
 from caseline.operators.summary import column_widths, table_extent
 from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS
 from caseline.sources.sinks import report_sink, window_folder
@@ -264,7 +264,7 @@ def catch_up_runs(
         return spark.createDataFrame([], out_schema)
     midnight_flag = F.col("case_ts") == F.col("case_ts").cast("date").cast("timestamp_ntz")
     rows = reportable_rows(
-        tables.cases, tables.info, tables.fields, date_range("case_ts", start, ends[-1]), rules
+        tables.cases, tables.info, tables.fields, window_filter(tables.cases, start, ends[-1]), rules
     ).select(*report_columns(), midnight_flag.alias("_at_midnight"))
     days = {
         r["case_date"]: r["_midnight"]
