@@ -137,3 +137,15 @@ def test_catch_up_equals_run_by_run(spark, sf001):
 
 def test_expected_rows_fixture_is_consistent():
     assert sum(EXPECTED_ROWS.values()) == 15
+
+
+def test_same_day_rerun_keeps_window_folders_apart(spark, scratch):
+    tables = _tables(spark)
+    history = _history(spark, scratch, "2024-01-08")
+    first = _run(spark, tables, history, scratch, D(2024, 1, 15))
+    # A second run on the same day starts from the moved cursor: a different window and
+    # folder, so the first, longer report is not replaced.
+    second = _run(spark, tables, history, scratch, D(2024, 1, 15))
+    assert (first["date_from"], second["date_from"]) == (D(2024, 1, 8), D(2024, 1, 14))
+    assert len(_published_ids(spark, scratch, "2024-01-08", "2024-01-14")) == 15
+    assert _published_ids(spark, scratch, "2024-01-14", "2024-01-14") == ["C-4"]
