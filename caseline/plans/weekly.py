@@ -27,14 +27,13 @@ from caseline.operators.cursors import current_cursors, feed_cursor
 from caseline.operators.report import (
     distinct_rows,
     new_cases_report,
-    order_report,
     report_columns,
     reportable_rows,
 )
 from caseline.operators.rules import WEEKLY_RULES, RuleSet, window_filter
 from caseline.operators.summary import column_widths, table_extent
 from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS
-from caseline.sources.sinks import report_sink, window_folder
+from caseline.sources.sinks import report_sink
 from caseline.sources.tables import CaseTables, read_table
 
 # Largest lookup table (rows) the jobs broadcast; larger ones join by shuffle instead.
@@ -366,16 +365,11 @@ def report_revisions(
     return added.unionByName(removed)
 
 
-def published_window(out_root: str, date_from: dt.date, date_to: dt.date) -> str:
-    return window_folder(out_root, date_from, date_to)
-
-
 __all__ = [
     "CursorHistory",
     "advance_cursors",
     "catch_up_runs",
     "multi_feed_report",
-    "order_report",
     "report_as_of",
     "report_revisions",
     "rereported_rows",
