@@ -34,17 +34,18 @@ def column_widths(
     columns: list[str] = REPORT_COLUMNS,
     headers: list[str] = REPORT_HEADERS,
     padding: int = WIDTH_PADDING,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Display width per column: ``padding`` + the longer of its header and longest value.
 
     Lengths count code points; a date counts as 10 (yyyy-MM-dd) and a null as 4. One
-    aggregate pass, then the five widths become five rows.
+    aggregate pass (per ``by`` group, if given), then the widths become one row per column.
     """
     longest = [
         F.max(F.length(F.coalesce(F.col(c).cast("string"), F.lit("None")))).alias(f"_w{i}")
         for i, c in enumerate(columns)
     ]
-    widths = report.agg(*longest)
+    widths = report.groupBy(*by).agg(*longest)
     rows = [
         F.struct(
             F.lit(i + 1).alias("position"),
@@ -55,7 +56,7 @@ def column_widths(
         )
         for i, h in enumerate(headers)
     ]
-    return widths.select(F.explode(F.array(*rows)).alias("w")).select("w.*")
+    return widths.select(*by, F.explode(F.array(*rows)).alias("w")).select(*by, "w.*")
 
 
 def column_letters(n: int) -> str:
@@ -69,10 +70,11 @@ def column_letters(n: int) -> str:
     return name
 
 
-def table_extent(report: DataFrame, headers: list[str] = REPORT_HEADERS) -> DataFrame:
+def table_extent(report: DataFrame, headers: list[str] = REPORT_HEADERS, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows, columns, headers and the cell range ``A1:<last column><rows + 1>``."""
     last = column_letters(len(headers))
-    return report.agg(F.count(F.lit(1)).alias("rows")).select(
+    return report.groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).select(
+        *by,
         "rows",
         F.lit(len(headers)).cast("int").alias("columns"),
         F.lit(",".join(headers)).alias("headers"),

@@ -437,6 +437,15 @@ def weekly_report_run(spark: SparkSession, tables_dir: str, feed: str = DEFAULT_
     )
 
 
+def all_feeds_run(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, out_root: str | None = None,
+                  on_stage=None) -> DataFrame:
+    """One scheduled run for every feed: publish all reports, profiles and notices, then
+    advance the cursors of the feeds that reported rows."""
+    out_root = out_root or work_folder(spark, "all_feeds_run")
+    history = W.CursorHistory(spark, f"{out_root}/cursor_log", table_path(tables_dir, "report_cursors"))
+    return W.all_feeds_run(spark, load_case_tables(spark, tables_dir), history, out_root, run_date, on_stage=on_stage)
+
+
 def catch_up_runs(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_FROM, first_run=dt.date(2024, 1, 15),
                   runs: int = 26) -> DataFrame:
     """A sequence of weekly runs, each from the cursor the previous left."""

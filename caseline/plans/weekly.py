@@ -377,4 +377,80 @@ __all__ = [
     "weekly_backfill",
     "weekly_case_counts",
     "weekly_report_run",
+    "all_feeds_run",
 ]
+
+
+def all_feeds_run(
+    spark: SparkSession,
+    tables: CaseTables,
+    history: CursorHistory,
+    out_root: str,
+    run_date: dt.date | str,
+    run_at: dt.datetime | None = None,
+    rules: RuleSet = WEEKLY_RULES,
+    on_stage: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """One scheduled run for every feed, published in one distributed write.
+
+    Every feed with a readable cursor reports from its cursor to the last Sunday before
+    ``run_date`` (shared plan, see ``multi_feed_report``). The rows are checkpointed once;
+    then, in order: all reports are written as CSV under
+    ``<out_root>/reports/feed=<feed>/window=<from>_<to>/`` (dynamic partition overwrite, so
+    a rerun replaces only its own feed-and-window folders); the per-feed column widths,
+    table extents and notices are written beside them; feeds with unreadable cursors are
+    listed in ``rejected_feeds``; and only then is one cursor row appended per feed that
+    reported rows. Returns one row per reporting feed, like ``weekly_report_run``.
+    """
+    from caseline.operators.summary import notice_message
+    from caseline.sources.sinks import CSV_OPTIONS
+
+    run_date = as_date(run_date)
+    run_at = run_at or dt.datetime.combine(run_date, dt.time(6, 0))
+    stage = on_stage or (lambda name: None)
+    cursors = history.read()
+    rows, rejected = multi_feed_report(spark, tables, cursors, run_date, rules)
+    date_to = last_sunday_of(run_date)
+    starts = current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("date_from"))
+    staged = rows.join(F.broadcast(starts), "feed").checkpoint(eager=True)
+    window = F.concat_ws("_", F.date_format("date_from", "yyyy-MM-dd"), F.lit(date_to.isoformat()))
+
+    from caseline.schemas import REPORT_HEADERS
+
+    published = staged.select(
+        "feed", window.alias("window"),
+        *[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADERS)],
+    ).repartitionByRange("feed", "window", "Sagsdato")
+    writer = published.write.mode("overwrite").partitionBy("feed", "window").option(
+        "partitionOverwriteMode", "dynamic"
+    )
+    for key, value in CSV_OPTIONS.items():
+        writer = writer.option(key, value)
+    writer.csv(f"{out_root}/reports")
+    stage("reports_written")
+
+    by = ("feed",)
+    column_widths(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/column_widths")
+    table_extent(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/table_extent")
+    week = F.weekofyear(F.lit(run_date))
+    summary = staged.groupBy("feed", "date_from").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("case_date").alias("latest_date")
+    ).checkpoint(eager=True)
+    summary.select("feed", "rows", "latest_date", week.alias("week"),
+                   notice_message(F.col("rows"), week).alias("message")).write.mode("overwrite").parquet(
+        f"{out_root}/notices"
+    )
+    rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_feeds")
+    stage("side_outputs_written")
+
+    history.append(summary.select(
+        "feed", F.date_format("latest_date", "yyyy-MM-dd").alias("cursor"),
+        F.lit(run_at).cast("timestamp_ntz").alias("set_at"),
+    ))
+    stage("cursors_appended")
+    r = F.lit(run_date)
+    return summary.select(
+        "feed", "date_from", F.lit(date_to).alias("date_to"), "rows", "latest_date",
+        F.weekofyear(r).alias("week"), report_name(r).alias("report_name"),
+        F.col("latest_date").alias("next_cursor"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,24 @@ def test_same_day_rerun_keeps_window_folders_apart(spark, scratch):
     assert (first["date_from"], second["date_from"]) == (D(2024, 1, 8), D(2024, 1, 14))
     assert len(_published_ids(spark, scratch, "2024-01-08", "2024-01-14")) == 15
     assert _published_ids(spark, scratch, "2024-01-14", "2024-01-14") == ["C-4"]
+
+
+def test_all_feeds_run_publishes_then_advances(spark, sf001, scratch):
+    from caseline.plans import jobs
+    from caseline.sources.tables import load_cursors
+
+    result = {r["feed"]: r for r in jobs.all_feeds_run(spark, sf001, D(2027, 1, 4), out_root=scratch).collect()}
+    rows, rejected = W.multi_feed_report(spark, load_case_tables(spark, sf001), load_cursors(spark, sf001), D(2027, 1, 4))
+    expected = Counter(r["feed"] for r in rows.collect())
+    assert {f: r["rows"] for f, r in result.items()} == dict(expected)
+    for feed, r in result.items():
+        folder = f"{scratch}/reports/feed={feed}/window={r['date_from']}_{r['date_to']}"
+        published = read_published(spark, folder).collect()
+        assert len(published) == r["rows"]
+        assert r["next_cursor"] == r["latest_date"] and r["latest_date"] <= r["date_to"]
+    log = spark.read.parquet(f"{scratch}/cursor_log").collect()
+    assert sorted(x["feed"] for x in log) == sorted(result)
+    notices = {n["feed"]: n["message"] for n in spark.read.parquet(f"{scratch}/notices").collect()}
+    assert all(notices[f] == f"der er: {r['rows']} nye sager i uge: 1" for f, r in result.items())
+    widths = spark.read.parquet(f"{scratch}/column_widths").collect()
+    assert len(widths) == 5 * len(result)
