@@ -33,6 +33,7 @@ from caseline.operators.rules import (
 )
 from caseline.operators.skew import skew_join
 from caseline.schemas import REPORT_COLUMNS
+from caseline.session import checkpointed
 
 TEXT_COLUMNS = ["case_number", "case_type", "address", "title"]
 
@@ -174,7 +175,7 @@ def number_rows(ordered: DataFrame, column: str = "position") -> DataFrame:
     index within the partition. The offsets table has one row per partition and is
     broadcast.
     """
-    fixed = ordered.checkpoint(eager=True)
+    fixed = checkpointed(ordered)
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )

@@ -25,7 +25,7 @@ from caseline.operators import rules as RU
 from caseline.operators import summary as S
 from caseline.plans import weekly as W
 from caseline.schemas import CASES
-from caseline.session import work_folder
+from caseline.session import checkpointed, work_folder
 from caseline.sources import sinks
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
 from caseline.sources.tables import load_case_tables, load_cursors, table_path
@@ -395,9 +395,9 @@ def advance_cursor(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, o
     latest = published.groupBy("feed").agg(F.max("case_date").alias("_latest"))
     readable = C.current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("old_cursor"))
     new = F.coalesce(F.col("_latest"), F.col("old_cursor"))
-    result = readable.join(latest, "feed", "left").select(
+    result = checkpointed(readable.join(latest, "feed", "left").select(
         "feed", "old_cursor", new.alias("new_cursor"), (new > F.col("old_cursor")).alias("moved")
-    ).checkpoint(eager=True)
+    ))
     run_at = dt.datetime.combine(D.as_date(run_date), dt.time(6, 0))
     history = W.CursorHistory(spark, f"{out_root}/cursor_log", table_path(tables_dir, "report_cursors"))
     history.append(result.where("moved").select(
@@ -422,7 +422,7 @@ def cursor_upsert(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, ru
     C.current_cursors(cursors).write.mode("overwrite").parquet(target_path)
     target = spark.read.parquet(target_path)
     moved = W.advance_cursors(spark, load_case_tables(spark, tables_dir), cursors, run_date).where("moved")
-    merged = C.upsert_cursors(target, moved, run_at).checkpoint(eager=True)
+    merged = checkpointed(C.upsert_cursors(target, moved, run_at))
     merged.coalesce(1).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)
 

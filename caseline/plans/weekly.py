@@ -35,6 +35,7 @@ from caseline.operators.summary import column_widths, table_extent
 from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS
 from caseline.sources.sinks import report_sink
 from caseline.sources.tables import CaseTables, read_table
+from caseline.session import checkpointed
 
 # Largest lookup table (rows) the jobs broadcast; larger ones join by shuffle instead.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -134,7 +135,7 @@ def weekly_report_run(
     date_from = feed_cursor(history.read(), feed)
     date_to = last_sunday_of(run_date)
     report = new_cases_report(tables.cases, tables.info, tables.fields, date_from, date_to, rules)
-    staged = report.checkpoint(eager=True)
+    staged = checkpointed(report)
     stats = staged.agg(F.count(F.lit(1)).alias("n"), F.max("case_date").alias("latest")).first()
     rows, latest = int(stats["n"]), stats["latest"]
     path = None
@@ -412,7 +413,7 @@ def all_feeds_run(
     rows, rejected = multi_feed_report(spark, tables, cursors, run_date, rules)
     date_to = last_sunday_of(run_date)
     starts = current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("date_from"))
-    staged = rows.join(F.broadcast(starts), "feed").checkpoint(eager=True)
+    staged = checkpointed(rows.join(F.broadcast(starts), "feed"))
     window = F.concat_ws("_", F.date_format("date_from", "yyyy-MM-dd"), F.lit(date_to.isoformat()))
 
     from caseline.schemas import REPORT_HEADERS
@@ -433,9 +434,9 @@ def all_feeds_run(
     column_widths(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/column_widths")
     table_extent(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/table_extent")
     week = F.weekofyear(F.lit(run_date))
-    summary = staged.groupBy("feed", "date_from").agg(
+    summary = checkpointed(staged.groupBy("feed", "date_from").agg(
         F.count(F.lit(1)).alias("rows"), F.max("case_date").alias("latest_date")
-    ).checkpoint(eager=True)
+    ))
     summary.select("feed", "rows", "latest_date", week.alias("week"),
                    notice_message(F.col("rows"), week).alias("message")).write.mode("overwrite").parquet(
         f"{out_root}/notices"

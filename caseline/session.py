@@ -55,27 +55,38 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When it is unset, a local-mode session (tests, a laptop) gets a fresh temporary folder;
-    a cluster session raises, since a machine-local folder would not survive an executor
-    or driver move.
+    When it is unset, a checkpoint folder set on the SparkContext is used; failing that, a
+    local-mode session (tests, a laptop) gets a fresh temporary folder, while a cluster
+    session raises, since a machine-local folder would not survive an executor or driver
+    move.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError(
                 "set spark.checkpoint.dir to a shared folder; jobs keep outputs and "
                 "stream checkpoints there"
             )
         root = tempfile.mkdtemp(prefix="caseline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/caseline/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    Used where a result is read several times (counted, then written, then profiled) or
+    where a recomputation must see exactly the same rows; a lost executor then re-reads
+    the checkpoint instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

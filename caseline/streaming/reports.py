@@ -26,6 +26,7 @@ from caseline.operators.profiles import late_rows
 from caseline.operators.report import TEXT_COLUMNS, report_columns
 from caseline.operators.rules import WEEKLY_RULES, RuleSet, all_pass, case_rules, info_rules
 from caseline.schemas import CASES, REPORT_COLUMNS
+from caseline.session import checkpointed
 
 
 def case_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -67,8 +68,8 @@ def reportable_stream(stream: DataFrame, info: DataFrame, fields: DataFrame,
     """
     details = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
     blocked = field_filter_flags(fields, rules).where(~F.col("allowed")).select("case_id")
-    details = details.checkpoint(eager=True)
-    blocked = blocked.checkpoint(eager=True)
+    details = checkpointed(details)
+    blocked = checkpointed(blocked)
     kept = (
         stream.where(F.col("case_ts").isNotNull() & all_pass(case_rules(rules).values()))
         .join(details, "case_id", "inner")
