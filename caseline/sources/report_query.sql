@@ -1,9 +1,10 @@
 -- The weekly new-cases report as stored Spark SQL. :date_from and :date_to are named
 -- parameter markers, bound as DATE values at run time; the text is never edited.
--- Reads the temporary views cases, case_info and case_fields.
+-- {cases}, {case_info} and {case_fields} stand for the three tables; Spark substitutes
+-- session-local view names for them.
 WITH c AS (
   SELECT case_id, case_number, case_ts, title
-  FROM cases
+  FROM {cases}
   WHERE case_ts >= CAST(:date_from AS TIMESTAMP_NTZ)
     AND case_ts <= CAST(:date_to AS TIMESTAMP_NTZ)
     AND NOT rtrim(lower(class_code)) IN ('02.00.20', '01.02.05', '01.04.00')
@@ -14,14 +15,14 @@ WITH c AS (
 ),
 i AS (
   SELECT case_id, case_type, address
-  FROM case_info
+  FROM {case_info}
   WHERE NOT rtrim(lower(case_type)) IN ('stikprøvekontrol', 'aktindsigt', 'klagesager jur', 'klagesager byg')
     AND NOT startswith(lower(case_type), 'henvist til ny ansøgningstype i bom')
     AND address IS NOT NULL
 ),
 blocked AS (
   SELECT case_id
-  FROM case_fields
+  FROM {case_fields}
   GROUP BY case_id
   HAVING NOT bool_or(coalesce(NOT rtrim(lower(field_value)) IN ('aktindsigt', 'juridisk', 'adresser'), false))
 ),

@@ -1,8 +1,10 @@
 """The report as stored SQL text with typed parameters.
 
 The SQL file is read as UTF-8 (its rule literals hold æ, ø and å) and run with
-``spark.sql(text, args=...)``: the two dates are bound as DATE parameters, never pasted
-into the text. A value that is not a valid date fails before any data is read.
+``spark.sql(text, args=..., cases=..., ...)``: the two dates are bound as DATE parameters,
+never pasted into the text, and the three tables are passed as DataFrames that Spark
+names itself, so no shared view is created or replaced. A value that is not a valid date
+fails before any data is read.
 """
 
 from __future__ import annotations
@@ -43,7 +45,10 @@ def parameterized_query(
 ) -> DataFrame:
     """Run stored report SQL over the three tables with the window bound as DATE values."""
     args = {"date_from": bind_date("date_from", date_from), "date_to": bind_date("date_to", date_to)}
-    tables.cases.createOrReplaceTempView("cases")
-    tables.info.createOrReplaceTempView("case_info")
-    tables.fields.createOrReplaceTempView("case_fields")
-    return spark.sql(sql_text if sql_text is not None else report_sql_text(), args=args)
+    return spark.sql(
+        sql_text if sql_text is not None else report_sql_text(),
+        args=args,
+        cases=tables.cases,
+        case_info=tables.info,
+        case_fields=tables.fields,
+    )
