@@ -62,6 +62,23 @@ def feed_cursor(cursors: DataFrame, feed: str) -> dt.date:
     return row["cursor_date"]
 
 
+def since_cursor(cases: DataFrame, cursors: DataFrame, feed: str, run_date: dt.date | str) -> DataFrame:
+    """Case rows a feed's next run must consider: its cursor date through the last Sunday.
+
+    The cursor is the feed's current one; an unknown feed or an unreadable cursor raises.
+    Rows on the cursor date itself are included, even if an earlier run reported them.
+    Columns: case_id, case_ts, date_from, date_to.
+    """
+    from caseline.functions.dates import as_date, last_sunday_of
+    from caseline.operators.rules import window_filter
+
+    date_from = feed_cursor(cursors, feed)
+    date_to = last_sunday_of(as_date(run_date))
+    return cases.where(window_filter(cases, date_from, date_to)).select(
+        "case_id", "case_ts", F.lit(date_from).alias("date_from"), F.lit(date_to).alias("date_to")
+    )
+
+
 def cursor_audit(cursors: DataFrame) -> DataFrame:
     """Stored cursor rows a run could not use or that break the expected history.
 

@@ -364,12 +364,7 @@ def cursor_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def since_cursor(spark: SparkSession, tables_dir: str, feed: str = DEFAULT_FEED, run_date=DEFAULT_RUN) -> DataFrame:
     """Case rows a feed's next run must consider: cursor date through the last Sunday."""
-    cursor = C.feed_cursor(load_cursors(spark, tables_dir), feed)
-    date_to = D.last_sunday_of(D.as_date(run_date))
-    cases = _cases(spark, tables_dir)
-    return cases.where(RU.window_filter(cases, cursor, date_to)).select(
-        "case_id", "case_ts", F.lit(cursor).alias("date_from"), F.lit(date_to).alias("date_to")
-    )
+    return C.since_cursor(_cases(spark, tables_dir), load_cursors(spark, tables_dir), feed, run_date)
 
 
 def multi_feed_report(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, out_root: str | None = None) -> DataFrame:

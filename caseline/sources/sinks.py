@@ -37,11 +37,21 @@ def window_folder(root: str, date_from: dt.date | str, date_to: dt.date | str) -
     return f"{root.rstrip('/')}/{dt.date.fromisoformat(str(date_from)).isoformat()}_{dt.date.fromisoformat(str(date_to)).isoformat()}"
 
 
-def report_sink(report: DataFrame, root: str, date_from: dt.date | str, date_to: dt.date | str) -> str:
-    """Write the report's window folder, replacing an earlier write of the same window."""
+def report_sink(report: DataFrame, root: str, date_from: dt.date | str, date_to: dt.date | str,
+                file_format: str = "csv") -> str:
+    """Write the report's window folder, replacing an earlier write of the same window.
+
+    ``file_format`` is ``csv`` (the published form described above) or ``parquet`` (typed
+    columns under the same headers, for downstream jobs).
+    """
     path = window_folder(root, date_from, date_to)
     published = report.select(*[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADERS)])
     writer = published.write.mode("overwrite")
+    if file_format == "parquet":
+        writer.parquet(path)
+        return path
+    if file_format != "csv":
+        raise ValueError(f"unknown report format {file_format!r}; use csv or parquet")
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

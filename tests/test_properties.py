@@ -112,3 +112,35 @@ def test_literal_join_collapses_to_report(spark, cases, infos, fields):
     literal = distinct_rows(apply_rules(c, i, f, DATE_FROM, DATE_TO).select(*report_columns()))
     report = new_cases_report(c, i, f, DATE_FROM, DATE_TO, ordered=False)
     assert sorted(map(repr, literal.collect())) == sorted(map(repr, report.collect()))
+
+
+day_times = st.lists(
+    st.tuples(st.integers(0, 5), st.integers(0, 48), st.sampled_from([0, 0, 9]), st.sampled_from(TITLES[:4])),
+    min_size=0, max_size=10,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(day_times)
+def test_catch_up_equals_run_by_run_with_gaps(spark, rows):
+    # Made-up cases spread over seven weeks, with empty weeks and Sunday cases at 00:00 and 09:00.
+    from caseline.plans.weekly import catch_up_runs, last_sunday_of
+    from caseline.sources.tables import CaseTables
+
+    start = dt.date(2024, 1, 8)
+    cases = [(i, f"C-{i}", dt.datetime.combine(start + dt.timedelta(days=d), dt.time(h)), "02.34.02", t)
+             for i, (_, d, h, t) in enumerate(rows)]
+    infos = [(i, "Byggesag", f"Vej {k}") for i, (k, _, _, _) in enumerate(rows)]
+    c, i, f = frames(spark, cases, infos, [])
+    tables = CaseTables(c, i, f)
+    first, runs = dt.date(2024, 1, 15), 7
+    got = sorted(map(repr, (tuple(r) for r in catch_up_runs(spark, tables, start, first, runs).collect())))
+    want, cursor = [], start
+    for k in range(runs):
+        run_date = first + dt.timedelta(days=7 * k)
+        end = last_sunday_of(run_date)
+        report = new_cases_report(c, i, f, cursor, end).collect() if cursor <= end else []
+        want += [repr((run_date, cursor, *r)) for r in report]
+        if report:
+            cursor = max(r["case_date"] for r in report)
+    assert got == sorted(want)

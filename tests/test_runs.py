@@ -171,3 +171,28 @@ def test_all_feeds_run_publishes_then_advances(spark, sf001, scratch):
     assert all(notices[f] == f"der er: {r['rows']} nye sager i uge: 1" for f, r in result.items())
     widths = spark.read.parquet(f"{scratch}/column_widths").collect()
     assert len(widths) == 5 * len(result)
+
+
+def test_stop_after_cursor_append_counts_as_done(spark, scratch):
+    tables = _tables(spark)
+    history = _history(spark, scratch, "2024-01-08")
+
+    def stop(stage):
+        if stage == "cursor_appended":
+            raise KeyboardInterrupt(stage)
+
+    with pytest.raises(KeyboardInterrupt):
+        _run(spark, tables, history, scratch, D(2024, 1, 15), on_stage=stop)
+    again = _run(spark, tables, history, scratch, D(2024, 1, 15))
+    assert again["date_from"] == D(2024, 1, 14)
+    assert [r["cursor"] for r in history.read().orderBy("set_at", "cursor").collect()][-1] == "2024-01-14"
+
+
+def test_since_cursor_fails_on_unknown_or_unreadable_feed(spark, sf001):
+    from caseline.operators.cursors import UnreadableCursor
+    from caseline.plans import jobs
+
+    with pytest.raises(UnreadableCursor, match="no stored cursor"):
+        jobs.since_cursor(spark, sf001, feed="no_such_feed")
+    rows = jobs.since_cursor(spark, sf001).collect()
+    assert rows and all(r["date_from"] <= r["case_ts"].date() <= r["date_to"] for r in rows)

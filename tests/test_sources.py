@@ -96,3 +96,13 @@ def test_jdbc_scan_reads_window_once(spark, sf0001, ranges):
     want = cases.where((F.col("case_ts") >= lo) & (F.col("case_ts") <= hi))
     assert got.schema == cases.schema
     assert _multiset(got.collect()) == _multiset(want.collect())
+
+
+def test_parquet_sink_keeps_types(spark, scratch):
+    rows = [(" C-1 ", D(2024, 1, 8), "Byggesag", "", None)]
+    path = report_sink(spark.createDataFrame(rows, REPORT), scratch, D(2024, 1, 8), D(2024, 1, 14), "parquet")
+    back = spark.read.parquet(path)
+    assert back.columns == ["Sagsnummer", "Sagsdato", "Sagsart", "Adresse", "Titel"]
+    assert [tuple(r) for r in back.collect()] == rows
+    with pytest.raises(ValueError):
+        report_sink(spark.createDataFrame(rows, REPORT), scratch, D(2024, 1, 8), D(2024, 1, 14), "xlsx")
