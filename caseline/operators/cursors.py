@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseline.functions.dates import coerce_timestamp
+from caseline.functions.dates import as_date, coerce_timestamp, last_sunday_of
+from caseline.operators.rules import window_filter
 
 
 class UnreadableCursor(ValueError):
@@ -69,9 +70,6 @@ def since_cursor(cases: DataFrame, cursors: DataFrame, feed: str, run_date: dt.d
     Rows on the cursor date itself are included, even if an earlier run reported them.
     Columns: case_id, case_ts, date_from, date_to.
     """
-    from caseline.functions.dates import as_date, last_sunday_of
-    from caseline.operators.rules import window_filter
-
     date_from = feed_cursor(cursors, feed)
     date_to = last_sunday_of(as_date(run_date))
     return cases.where(window_filter(cases, date_from, date_to)).select(

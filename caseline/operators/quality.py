@@ -21,7 +21,7 @@ from caseline.operators.rules import (
     passes,
     window_filter,
 )
-from caseline.operators.skew import left_join_many, repeat_rows, skew_join
+from caseline.operators.skew import hot_keys, left_join_many, repeat_rows, skew_join
 from caseline.schemas import CASES
 
 CASE_COLUMNS = [f.name for f in CASES.fields]
@@ -69,14 +69,12 @@ def split_cases(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_by_known_case(cases: DataFrame, child: DataFrame, **skew_options) -> tuple[DataFrame, DataFrame]:
     """Rows of a detail or field table whose case_id has a case row, and the others.
 
-    Semi and anti joins on the child's key, skew-safe for a bulk case.
+    Semi and anti joins on the child's key; the child's hot keys are counted once and both
+    joins salt them, so a bulk case spreads over many tasks.
     """
     known = cases.select("case_id").distinct()
-    hot = skew_options.pop("hot", None)
-    if hot is None:
-        from caseline.operators.skew import hot_keys
-
-        hot = hot_keys(child, "case_id", **{k: v for k, v in skew_options.items() if k in ("min_rows", "max_keys")})
+    detect = {k: skew_options.pop(k) for k in ("min_rows", "max_keys") if k in skew_options}
+    hot = hot_keys(child, "case_id", **detect)
     clean = skew_join(known, child, "case_id", "left_semi", hot=hot, **skew_options)
     unknown = skew_join(known, child, "case_id", "left_anti", hot=hot, **skew_options)
     return clean.select(*child.columns), unknown.select(*child.columns)

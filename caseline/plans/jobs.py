@@ -24,11 +24,12 @@ from caseline.operators import report as R
 from caseline.operators import rules as RU
 from caseline.operators import summary as S
 from caseline.plans import weekly as W
-from caseline.schemas import CASES
+from caseline.schemas import CASES, TABLES
 from caseline.session import checkpointed, work_folder
 from caseline.sources import sinks
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
 from caseline.sources.tables import load_case_tables, load_cursors, table_path
+from caseline.streaming import reports as streams
 from caseline.sources.tables import table_scan as read_declared
 
 DEFAULT_FROM = dt.date(2024, 1, 8)
@@ -483,8 +484,6 @@ def report_revisions(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FRO
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "cases") -> DataFrame:
     """A case table read with its declared schema after a schema check."""
-    from caseline.schemas import TABLES
-
     return read_declared(spark, tables_dir, name).select(*TABLES[name].fieldNames())
 
 
@@ -506,11 +505,9 @@ def report_sink(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, da
 
 
 def _stream_run(spark: SparkSession, tables_dir: str, name: str, start, out_root: str | None) -> DataFrame:
-    from caseline.streaming import reports as ST
-
     out_root = out_root or work_folder(spark, name)
-    stream = ST.table_stream(spark, table_path(tables_dir, "cases"))
-    query = start(ST, stream, f"{out_root}/output", f"{out_root}/checkpoint")
+    stream = streams.table_stream(spark, table_path(tables_dir, "cases"))
+    query = start(stream, f"{out_root}/output", f"{out_root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out_root}/output")
 
@@ -519,24 +516,24 @@ def incremental_stream(spark: SparkSession, tables_dir: str, out_root: str | Non
     """Report rows per Monday run kept current from the streamed case extract (one-shot)."""
     t = load_case_tables(spark, tables_dir)
     return _stream_run(spark, tables_dir, "incremental_stream",
-                       lambda ST, s, o, c: ST.incremental_stream(s, t.info, t.fields, o, c), out_root)
+                       lambda s, o, c: streams.incremental_stream(s, t.info, t.fields, o, c), out_root)
 
 
 def stream_weekly_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running distinct report row counts per Monday run from the streamed extract."""
     t = load_case_tables(spark, tables_dir)
     return _stream_run(spark, tables_dir, "stream_weekly_counts",
-                       lambda ST, s, o, c: ST.stream_weekly_counts(s, t.info, t.fields, o, c), out_root)
+                       lambda s, o, c: streams.stream_weekly_counts(s, t.info, t.fields, o, c), out_root)
 
 
 def stream_dedup_cases(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Each case id once, from the streamed extract, as its earliest-loaded row."""
     out = _stream_run(spark, tables_dir, "stream_dedup_cases",
-                      lambda ST, s, o, c: ST.stream_dedup_cases(s, o, c), out_root)
+                      lambda s, o, c: streams.stream_dedup_cases(s, o, c), out_root)
     return out.select(*CASES.fieldNames())
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str, run_time: str = "06:00", out_root: str | None = None) -> DataFrame:
     """Late case rows flagged as they stream in."""
     return _stream_run(spark, tables_dir, "stream_late_rows",
-                       lambda ST, s, o, c: ST.stream_late_rows(s, o, c, run_time), out_root)
+                       lambda s, o, c: streams.stream_late_rows(s, o, c, run_time), out_root)

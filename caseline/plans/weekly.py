@@ -31,9 +31,9 @@ from caseline.operators.report import (
     reportable_rows,
 )
 from caseline.operators.rules import WEEKLY_RULES, RuleSet, window_filter
-from caseline.operators.summary import column_widths, table_extent
-from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS
-from caseline.sources.sinks import report_sink
+from caseline.operators.summary import column_widths, notice_message, table_extent
+from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS, REPORT_HEADERS
+from caseline.sources.sinks import CSV_OPTIONS, report_sink
 from caseline.sources.tables import CaseTables, read_table
 from caseline.session import checkpointed
 
@@ -224,8 +224,6 @@ def run_summary(
     rules: RuleSet = WEEKLY_RULES,
 ) -> DataFrame:
     """The run's notice per feed with new rows: count, latest date, current week, message."""
-    from caseline.operators.summary import notice_message
-
     rows, _ = multi_feed_report(spark, tables, cursors, run_date, rules)
     week = F.weekofyear(F.lit(as_date(run_date)))
     return (
@@ -403,9 +401,6 @@ def all_feeds_run(
     listed in ``rejected_feeds``; and only then is one cursor row appended per feed that
     reported rows. Returns one row per reporting feed, like ``weekly_report_run``.
     """
-    from caseline.operators.summary import notice_message
-    from caseline.sources.sinks import CSV_OPTIONS
-
     run_date = as_date(run_date)
     run_at = run_at or dt.datetime.combine(run_date, dt.time(6, 0))
     stage = on_stage or (lambda name: None)
@@ -415,9 +410,6 @@ def all_feeds_run(
     starts = current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("date_from"))
     staged = checkpointed(rows.join(F.broadcast(starts), "feed"))
     window = F.concat_ws("_", F.date_format("date_from", "yyyy-MM-dd"), F.lit(date_to.isoformat()))
-
-    from caseline.schemas import REPORT_HEADERS
-
     published = staged.select(
         "feed", window.alias("window"),
         *[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADERS)],
