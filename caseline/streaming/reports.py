@@ -83,25 +83,43 @@ def _dedup_keys() -> list[str]:
     return ["run_date", "case_date", *[f"_key_{c}" for c in TEXT_COLUMNS]]
 
 
+def _distinct_report_rows(rows: DataFrame, late_horizon: str | None) -> DataFrame:
+    """Drop repeats of report groups across micro-batches and restarts.
+
+    Without ``late_horizon`` the state keeps every group ever seen, so a row arriving
+    however late is still recognized (exact). With a horizon such as ``"180 days"`` the
+    run date becomes the event time: groups of runs older than the newest run minus the
+    horizon are evicted from state, and rows for such runs are dropped as too late. That
+    bounds the state at the cost of rows arriving beyond the horizon.
+    """
+    if late_horizon is None:
+        return rows.dropDuplicates(_dedup_keys())
+    timed = rows.withColumn("_run_time", F.col("run_date").cast("timestamp")).withWatermark("_run_time", late_horizon)
+    return timed.dropDuplicates(_dedup_keys() + ["_run_time"]).drop("_run_time")
+
+
 def incremental_stream(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
-                       checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
+                       checkpoint: str, rules: RuleSet = WEEKLY_RULES,
+                       late_horizon: str | None = None) -> StreamingQuery:
     """Append each new report row once, under its Monday run, to a Parquet table.
 
     A group's representative is its first row to arrive. Start with a one-shot trigger:
     it processes all files available and stops; rerun it to process new files.
+    ``late_horizon`` bounds the de-duplication state (see ``_distinct_report_rows``).
     """
-    rows = reportable_stream(stream, info, fields, rules).dropDuplicates(_dedup_keys())
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
     return _run(rows.select("run_date", *REPORT_COLUMNS), out_path, checkpoint)
 
 
 def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
-                         checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
+                         checkpoint: str, rules: RuleSet = WEEKLY_RULES,
+                         late_horizon: str | None = None) -> StreamingQuery:
     """Running count of distinct report rows per Monday run.
 
     Each micro-batch rewrites the complete count table (one row per run date, so bounded
     by the number of weeks); a restart continues from the checkpointed state.
     """
-    rows = reportable_stream(stream, info, fields, rules).dropDuplicates(_dedup_keys())
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
     counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
