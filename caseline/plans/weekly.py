@@ -123,7 +123,8 @@ def weekly_report_run(
     """One weekly run for a feed; returns its one-row outcome.
 
     Order of effects: the cursor is read and checked (an unreadable one raises before
-    anything is written); the report is computed once and checkpointed; a non-empty report
+    anything is written); the report is computed once and checkpointed (stage
+    ``report_staged``); a non-empty report
     is written to its window folder (replacing an earlier write of that window), then its
     column widths and table extent beside it; only then is (feed, next cursor, run_at)
     appended to the history. An empty report writes nothing. A failed write raises before
@@ -138,6 +139,7 @@ def weekly_report_run(
     staged = checkpointed(report)
     stats = staged.agg(F.count(F.lit(1)).alias("n"), F.max("case_date").alias("latest")).first()
     rows, latest = int(stats["n"]), stats["latest"]
+    stage("report_staged")
     path = None
     if rows > 0:
         path = report_sink(staged, out_root, date_from, date_to)

@@ -91,7 +91,7 @@ def test_failed_write_leaves_cursor(spark, scratch):
     assert [r["cursor"] for r in history.read().collect()] == ["2024-01-08"]
 
 
-@pytest.mark.parametrize("stop_at", ["report_written", "side_outputs_written"])
+@pytest.mark.parametrize("stop_at", ["report_staged", "report_written", "side_outputs_written"])
 def test_restart_after_stop_equals_one_run(spark, scratch, stop_at):
     tables = _tables(spark)
     clean_root = f"{scratch}/clean"
