@@ -91,25 +91,25 @@ def reportable_rows(
     case_filter: Column,
     rules: RuleSet = WEEKLY_RULES,
     case_columns: tuple[str, ...] = ("case_id", "case_number", "case_ts", "title"),
-    narrow_fields: bool = True,
 ) -> DataFrame:
     """Case-detail pairs that pass every rule, without multiplying by field rows.
 
     ``case_filter`` selects the case rows (the window, or any time for a backfill). A case
-    is dropped by the field rule exactly when it has field rows and none of them allows it.
-
-    With ``narrow_fields`` (for windows that hold a small share of all cases) the blocked
-    cases are semi-joined to the window's case ids. That lets the optimizer build a bloom
-    filter from the window's ids and apply it to the custom-field scan, below the
-    aggregate, so only the window's field rows are shuffled; the filter has a fixed
-    maximum size, whatever the window holds.
+    is dropped by the field rule exactly when it has field rows and none of them allows it:
+    the per-case flags are left-joined and a missing flag counts as allowed. Because the
+    flags are the right side of a left outer join, the optimizer may prune their input
+    with a runtime bloom filter of the window's case ids, applied to the custom-field scan
+    below the aggregate, so a narrow window shuffles only its own field rows.
     """
     c = cases.where(case_filter & all_pass(case_rules(rules).values())).select(*case_columns)
     i = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
-    blocked = field_filter_flags(fields, rules).where(~F.col("allowed")).select("case_id")
-    if narrow_fields:
-        blocked = blocked.join(c.select("case_id"), "case_id", "left_semi")
-    return c.join(i, "case_id", "inner").join(blocked, "case_id", "left_anti")
+    flags = field_filter_flags(fields, rules).select("case_id", F.col("allowed").alias("_allowed"))
+    return (
+        c.join(i, "case_id", "inner")
+        .join(flags, "case_id", "left")
+        .where(F.coalesce(F.col("_allowed"), F.lit(True)))
+        .drop("_allowed")
+    )
 
 
 def new_cases_report(
