@@ -457,8 +457,11 @@ def rereported_rows(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_F
 def weekly_backfill(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Every Monday run's report over the whole history, one folder per run date."""
     out_root = out_root or work_folder(spark, "weekly_backfill")
-    W.write_backfill(W.weekly_backfill(load_case_tables(spark, tables_dir)), out_root)
-    return spark.read.parquet(out_root).select("run_date", *R.REPORT_COLUMNS)
+    # Checkpointed once: the folders are written from it and it is what the job returns,
+    # so the result is not recomputed or re-listed from hundreds of run-date folders.
+    backfill = checkpointed(W.weekly_backfill(load_case_tables(spark, tables_dir)))
+    W.write_backfill(backfill, out_root)
+    return backfill.select("run_date", *R.REPORT_COLUMNS)
 
 
 def weekly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
