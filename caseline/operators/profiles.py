@@ -168,3 +168,38 @@ def late_rows(cases: DataFrame, run_time: str = "06:00") -> DataFrame:
         .cast("int")
         .alias("days_late"),
     )
+
+
+# Address problems, in the order they are tested; each detail row counts under the first.
+ADDRESS_PROBLEMS = [
+    ("missing", lambda a: a.isNull()),
+    ("blank", lambda a: F.trim(a) == ""),
+    ("decomposed letters", lambda a: a.rlike(r"\p{M}")),
+    ("repeated spaces", lambda a: a.contains("  ")),
+    ("outer spaces", lambda a: a != F.trim(a)),
+    ("upper case", lambda a: (a == F.upper(a)) & a.rlike(r"\p{L}")),
+    ("no postcode", lambda a: ~a.rlike(r", \d{4} \S")),
+    ("too long", lambda a: F.length(a) > 200),
+]
+
+
+def address_shape_audit(cases: DataFrame, info: DataFrame) -> DataFrame:
+    """Detail rows whose address lacks the usual shape 'street number, postcode town'.
+
+    Each detail row of a dated case counts once, under the first problem that applies
+    (missing, blank, decomposed letters, repeated spaces, outer spaces, upper case, no
+    postcode, too long); well-shaped addresses are not listed. One row per month of
+    registration and problem: rows and distinct cases. One grouped aggregate, combined
+    on the map side.
+    """
+    dated = cases.where(F.col("case_ts").isNotNull()).select(
+        "case_id", F.trunc(F.col("case_ts").cast("date"), "month").alias("month")
+    ).distinct()
+    address = F.col("address")
+    problem = None
+    for name, test in ADDRESS_PROBLEMS:
+        problem = F.when(test(address), name) if problem is None else problem.when(test(address), name)
+    flagged = info.join(dated, "case_id", "inner").select("case_id", "month", problem.alias("problem"))
+    return _count_with_cases(flagged.where(F.col("problem").isNotNull()), ["month", "problem"]).select(
+        "month", "problem", "rows", "cases"
+    )

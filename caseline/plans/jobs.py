@@ -318,6 +318,11 @@ def busiest_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.busiest_addresses(_cases(spark, tables_dir), _info(spark, tables_dir))
 
 
+def address_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badly shaped detail addresses per month of registration and problem."""
+    return P.address_shape_audit(_cases(spark, tables_dir), _info(spark, tables_dir))
+
+
 def late_rows(spark: SparkSession, tables_dir: str, run_time: str = "06:00") -> DataFrame:
     """Case rows loaded after the Monday run that should have reported them."""
     return P.late_rows(_cases(spark, tables_dir), run_time)

@@ -103,3 +103,42 @@ def test_cursor_upsert_is_idempotent(spark, sf001, scratch):
     assert first == second
     current = _multiset(jobs.current_cursors(spark, sf001))
     assert len(first) == len(current)
+
+
+def test_address_shape_audit_brute_force(spark, sf001):
+    import re
+    import unicodedata
+
+    t = load_case_tables(spark, sf001)
+    got = {(r["month"], r["problem"]): (r["rows"], r["cases"]) for r in P.address_shape_audit(t.cases, t.info).collect()}
+    months = {}
+    for r in t.cases.where(F.col("case_ts").isNotNull()).collect():
+        months.setdefault(r["case_id"], set()).add(r["case_ts"].date().replace(day=1))
+
+    def problem(a):
+        if a is None:
+            return "missing"
+        if a.strip(" ") == "":
+            return "blank"
+        if any(unicodedata.category(ch).startswith("M") for ch in a):
+            return "decomposed letters"
+        if "  " in a:
+            return "repeated spaces"
+        if a != a.strip(" "):
+            return "outer spaces"
+        if a == a.upper() and any(ch.isalpha() for ch in a):
+            return "upper case"
+        if not re.search(r", \d{4} \S", a):
+            return "no postcode"
+        if len(a) > 200:
+            return "too long"
+        return None
+
+    want_rows, want_cases = Counter(), {}
+    for r in t.info.collect():
+        p = problem(r["address"])
+        for month in months.get(r["case_id"], ()):
+            if p:
+                want_rows[(month, p)] += 1
+                want_cases.setdefault((month, p), set()).add(r["case_id"])
+    assert got == {k: (v, len(want_cases[k])) for k, v in want_rows.items()}
