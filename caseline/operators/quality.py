@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseline.functions.text import match_key
 from caseline.operators.rules import (
     WEEKLY_RULES,
     RuleSet,
+    all_pass,
     case_rules,
     field_allowed,
     info_rules,
@@ -187,3 +189,35 @@ def excluded_rows_audit(
     return joined.select(
         "case_id", "class_code", "case_type", "title", "field_value", first.cast("int").alias("first_rule")
     ).where(F.col("first_rule").isNotNull())
+
+
+def field_rule_audit(
+    cases: DataFrame,
+    info: DataFrame,
+    fields: DataFrame,
+    date_from: dt.date | str,
+    date_to: dt.date | str,
+    rules: RuleSet = WEEKLY_RULES,
+) -> DataFrame:
+    """Per excluded custom-field value, the window's cases that this value alone keeps out.
+
+    A case counts under value v when it passes every other rule in the window (with at
+    least one passing detail row), has field rows, none of them allowed, and v is its only
+    distinct non-null folded value: allowing v would put the case in the report. Cases
+    whose field values are all null are kept out by no single value and are not counted.
+    Columns: value_key (folded), cases. Field rows are reduced per case before any join.
+    """
+    c = cases.where(window_filter(cases, date_from, date_to) & all_pass(case_rules(rules).values()))
+    i = info.where(all_pass(info_rules(rules).values()))
+    candidates = c.select("case_id").join(i.select("case_id"), "case_id", "left_semi").distinct()
+    per_case = fields.groupBy("case_id").agg(
+        F.bool_or(field_allowed(rules)).alias("_allowed"),
+        F.count_distinct(match_key("field_value")).alias("_values"),
+        F.min(match_key("field_value")).alias("value_key"),
+    )
+    alone = per_case.where(~F.col("_allowed") & (F.col("_values") == 1))
+    return (
+        alone.join(candidates, "case_id", "left_semi")
+        .groupBy("value_key")
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )

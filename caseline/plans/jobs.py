@@ -334,6 +334,12 @@ def rule_drop_counts(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FRO
     return Q.rule_drop_counts(t.cases, t.info, t.fields, date_from, date_to)
 
 
+def field_rule_audit(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
+    """Per excluded custom-field value, the window's cases that this value alone keeps out."""
+    t = load_case_tables(spark, tables_dir)
+    return Q.field_rule_audit(t.cases, t.info, t.fields, date_from, date_to)
+
+
 def excluded_rows_audit(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=WEEK_TO) -> DataFrame:
     """Joined rows of the window the report rejects, with the first rule rejecting each."""
     t = load_case_tables(spark, tables_dir)

@@ -142,3 +142,27 @@ def test_address_shape_audit_brute_force(spark, sf001):
                 want_rows[(month, p)] += 1
                 want_cases.setdefault((month, p), set()).add(r["case_id"])
     assert got == {k: (v, len(want_cases[k])) for k, v in want_rows.items()}
+
+
+def test_field_rule_audit_brute_force(spark, sf001):
+    from caseline.operators.rules import WEEKLY_RULES
+
+    t = load_case_tables(spark, sf001)
+    window = (dt.date(2024, 1, 8), dt.date(2024, 12, 29))
+    got = {r["value_key"]: r["cases"] for r in Q.field_rule_audit(t.cases, t.info, t.fields, *window).collect()}
+    pairs = Q._window_pairs(t.cases, t.info, *window, WEEKLY_RULES)
+    passing = pairs.where(" AND ".join(f"_p{k}" for k in Q.CASE_INFO_RULES))
+    candidates = {r["case_id"] for r in passing.select("case_id").distinct().collect()}
+    excluded = {v.lower() for v in WEEKLY_RULES.excluded_field_values}
+    values = {}
+    for r in t.fields.collect():
+        values.setdefault(r["case_id"], []).append(None if r["field_value"] is None else r["field_value"].lower().rstrip(" "))
+    want = Counter()
+    for case_id in candidates:
+        keys = values.get(case_id)
+        if not keys:
+            continue
+        distinct = {k for k in keys if k is not None}
+        if len(distinct) == 1 and distinct <= excluded:
+            want[next(iter(distinct))] += 1
+    assert got == dict(want) and got
