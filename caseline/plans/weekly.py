@@ -407,8 +407,11 @@ def all_feeds_run(
     cursors = history.read()
     rows, rejected = multi_feed_report(spark, tables, cursors, run_date, rules)
     date_to = last_sunday_of(run_date)
-    starts = current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("date_from"))
-    staged = checkpointed(rows.join(F.broadcast(starts), "feed"))
+    starts = [(r["feed"], r["cursor_date"]) for r in current_cursors(cursors).where("readable").collect()]
+    start_table = _lookup(spark, starts, T.StructType(
+        [T.StructField("feed", T.StringType()), T.StructField("date_from", T.DateType())]
+    ))
+    staged = checkpointed(rows.join(start_table, "feed"))
     window = F.concat_ws("_", F.date_format("date_from", "yyyy-MM-dd"), F.lit(date_to.isoformat()))
     published = staged.select(
         "feed", window.alias("window"),
