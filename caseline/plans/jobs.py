@@ -459,6 +459,19 @@ def catch_up_runs(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_FRO
     return W.catch_up_runs(spark, load_case_tables(spark, tables_dir), start_cursor, first_run, runs)
 
 
+def scheduled_runs(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_FROM, first_run=dt.date(2024, 1, 15),
+                   runs: int = 26, run_time: str = "06:00") -> DataFrame:
+    """Weekly runs as scheduled, each seeing only the case rows loaded by its run time."""
+    return W.scheduled_runs(spark, load_case_tables(spark, tables_dir), start_cursor, first_run, runs, run_time)
+
+
+def report_window_overlap(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_FROM,
+                          first_run=dt.date(2024, 1, 15), runs: int = 26, run_time: str = "06:00") -> DataFrame:
+    """Per scheduled run, its cursor-day rows marked as repeated from the week before or late."""
+    scheduled = scheduled_runs(spark, tables_dir, start_cursor, first_run, runs, run_time)
+    return W.report_window_overlap(scheduled, first_run)
+
+
 def rereported_rows(spark: SparkSession, tables_dir: str, start_cursor=DEFAULT_FROM, first_run=dt.date(2024, 1, 15),
                     runs: int = 26) -> DataFrame:
     """Report rows published more than once by a sequence of weekly runs."""

@@ -450,3 +450,94 @@ def all_feeds_run(
         F.weekofyear(r).alias("week"), report_name(r).alias("report_name"),
         F.col("latest_date").alias("next_cursor"),
     )
+
+
+def scheduled_runs(
+    spark: SparkSession,
+    tables: CaseTables,
+    start_cursor: dt.date | str,
+    first_run: dt.date | str,
+    runs: int,
+    run_time: str = "06:00",
+    rules: RuleSet = WEEKLY_RULES,
+) -> DataFrame:
+    """Weekly runs as the schedule produced them: each sees only rows loaded by its run time.
+
+    Like ``catch_up_runs``, but run k (on first_run + 7k days at ``run_time``) reports only
+    case rows whose loaded_at is at or before that moment, so rows that arrive late appear
+    in a later run. The cursor chain follows from one per-day summary (the earliest load
+    time of a reportable row per day, and of a reportable row at exactly 00:00), collected
+    to the driver and bounded by the days of the span; report rows come from one shared
+    plan joined to a (run, day) calendar, filtered by each run's load moment, and are
+    de-duplicated per run. Columns: run_date, cursor_in, and the five report columns.
+    """
+    hours, minutes = (int(p) for p in run_time.split(":"))
+    start = as_date(start_cursor)
+    first = as_date(first_run)
+    run_dates = [first + dt.timedelta(days=7 * k) for k in range(runs)]
+    ends = [last_sunday_of(r) for r in run_dates]
+    moments = [dt.datetime.combine(r, dt.time(hours, minutes)) for r in run_dates]
+    out_schema = "run_date date, cursor_in date, case_number string, case_date date, case_type string, address string, title string"
+    if not runs or ends[-1] < start:
+        return spark.createDataFrame([], out_schema)
+    midnight_flag = F.col("case_ts") == F.col("case_ts").cast("date").cast("timestamp_ntz")
+    rows = reportable_rows(
+        tables.cases, tables.info, tables.fields, window_filter(tables.cases, start, ends[-1]), rules,
+        case_columns=("case_id", "case_number", "case_ts", "title", "loaded_at"),
+    ).select(*report_columns(), "loaded_at", midnight_flag.alias("_at_midnight"))
+    per_day = rows.groupBy("case_date").agg(
+        F.min("loaded_at").alias("_first"),
+        F.min(F.when(F.col("_at_midnight"), F.col("loaded_at"))).alias("_first_midnight"),
+    ).collect()
+    first_full = {r["case_date"]: r["_first"] for r in per_day}
+    first_midnight = {r["case_date"]: r["_first_midnight"] for r in per_day if r["_first_midnight"] is not None}
+
+    cursor = start
+    calendar = []
+    for run_date, end, moment in zip(run_dates, ends, moments):
+        if end < cursor:
+            continue
+        covered = [d for d, t in first_full.items() if cursor <= d < end and t <= moment]
+        if end in first_midnight and first_midnight[end] <= moment:
+            covered.append(end)
+        calendar += [(run_date, cursor, d, moment, False) for d in _day_range(cursor, end - dt.timedelta(days=1))]
+        calendar.append((run_date, cursor, end, moment, True))
+        if covered:
+            cursor = max(covered)
+    cal = _lookup(spark, calendar, T.StructType(
+        [
+            T.StructField("run_date", T.DateType()),
+            T.StructField("cursor_in", T.DateType()),
+            T.StructField("case_date", T.DateType()),
+            T.StructField("_seen_at", T.TimestampNTZType()),
+            T.StructField("_window_end", T.BooleanType()),
+        ]
+    ))
+    seen = rows.join(cal, "case_date", "inner").where(
+        (F.col("loaded_at") <= F.col("_seen_at")) & (~F.col("_window_end") | F.col("_at_midnight"))
+    )
+    per_run = distinct_rows(seen.select("run_date", "cursor_in", *REPORT_COLUMNS), by=("run_date", "cursor_in"))
+    return per_run.select("run_date", "cursor_in", *REPORT_COLUMNS)
+
+
+def report_window_overlap(scheduled: DataFrame, first_run: dt.date | str) -> DataFrame:
+    """Rows a run publishes on its cursor day, and why: repeated or newly arrived.
+
+    For each run after ``first_run``, its report rows dated on its cursor day are either
+    'repeated' (the run a week earlier published the same row) or 'late' (that run did not:
+    the row reached the extract after it ran, or it replaced the published form of its
+    group). Columns: run_date, previous_run, reason and the five report columns.
+    """
+    first = as_date(first_run)
+    cursor_day = scheduled.where(
+        (F.col("case_date") == F.col("cursor_in")) & (F.col("run_date") > F.lit(first))
+    ).withColumn("previous_run", F.date_sub("run_date", 7))
+    before = scheduled.select(
+        F.col("run_date").alias("_prev_run"), *[F.col(c).alias(f"_prev_{c}") for c in REPORT_COLUMNS]
+    ).withColumn("_published", F.lit(True))
+    condition = F.col("previous_run") == F.col("_prev_run")
+    for c in REPORT_COLUMNS:
+        condition = condition & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    matched = cursor_day.join(before, condition, "left")
+    reason = F.when(F.col("_published"), F.lit("repeated")).otherwise(F.lit("late"))
+    return matched.select("run_date", "previous_run", reason.alias("reason"), *REPORT_COLUMNS)

@@ -196,3 +196,29 @@ def test_since_cursor_fails_on_unknown_or_unreadable_feed(spark, sf001):
         jobs.since_cursor(spark, sf001, feed="no_such_feed")
     rows = jobs.since_cursor(spark, sf001).collect()
     assert rows and all(r["date_from"] <= r["case_ts"].date() <= r["date_to"] for r in rows)
+
+
+def test_scheduled_runs_equal_run_by_run_as_of(spark, sf001):
+    tables = load_case_tables(spark, sf001)
+    start, first, runs = D(2024, 1, 8), D(2024, 1, 15), 8
+    got = W.scheduled_runs(spark, tables, start, first, runs).collect()
+    want, cursor = [], start
+    for k in range(runs):
+        run_date = first + dt.timedelta(days=7 * k)
+        end = W.last_sunday_of(run_date)
+        seen = dt.datetime.combine(run_date, dt.time(6, 0))
+        rows = W.report_as_of(tables, cursor, end, seen).collect() if cursor <= end else []
+        want += [(run_date, cursor, *r) for r in rows]
+        if rows:
+            cursor = max(r["case_date"] for r in rows)
+    assert sorted(map(_key, got)) == sorted(map(_key, want))
+
+    overlap = W.report_window_overlap(W.scheduled_runs(spark, tables, start, first, runs), first).collect()
+    by_run = {}
+    for r in got:
+        by_run.setdefault(r["run_date"], set()).add(_key(r)[2:])
+    for r in overlap:
+        previous = by_run.get(r["previous_run"], set())
+        assert (r["reason"] == "repeated") == (_key(r)[3:] in previous)
+    cursor_rows = [r for r in got if r["case_date"] == r["cursor_in"] and r["run_date"] > first]
+    assert len(overlap) == len(cursor_rows)
