@@ -222,3 +222,18 @@ def test_scheduled_runs_equal_run_by_run_as_of(spark, sf001):
         assert (r["reason"] == "repeated") == (_key(r)[3:] in previous)
     cursor_rows = [r for r in got if r["case_date"] == r["cursor_in"] and r["run_date"] > first]
     assert len(overlap) == len(cursor_rows)
+
+
+def test_all_feeds_rerun_replaces_only_its_own_folders(spark, sf001, scratch):
+    from caseline.plans import jobs
+
+    first = {r["feed"]: r for r in jobs.all_feeds_run(spark, sf001, D(2027, 1, 4), out_root=scratch).collect()}
+    folders = {f: f"{scratch}/reports/feed={f}/window={r['date_from']}_{r['date_to']}" for f, r in first.items()}
+    counts = {f: read_published(spark, p).count() for f, p in folders.items()}
+    # A second run a week later starts from the moved cursors: new windows, old ones stay.
+    jobs.all_feeds_run(spark, sf001, D(2027, 1, 11), out_root=scratch).collect()
+    assert {f: read_published(spark, p).count() for f, p in folders.items()} == counts
+    # Repeating the first run's windows rewrites them in place, without duplicates.
+    history = W.CursorHistory(spark, f"{scratch}/cursor_log_again", f"{sf001}/report_cursors.parquet")
+    W.all_feeds_run(spark, load_case_tables(spark, sf001), history, scratch, D(2027, 1, 4))
+    assert {f: read_published(spark, p).count() for f, p in folders.items()} == counts
