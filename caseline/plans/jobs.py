@@ -553,6 +553,13 @@ def stream_weekly_counts(spark: SparkSession, tables_dir: str, out_root: str | N
                        lambda s, o, c: streams.stream_weekly_counts(s, t.info, t.fields, o, c), out_root)
 
 
+def stream_notices(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The run notice per Monday run (rows, week, message) from the streamed extract."""
+    t = load_case_tables(spark, tables_dir)
+    return _stream_run(spark, tables_dir, "stream_notices",
+                       lambda s, o, c: streams.stream_notices(s, t.info, t.fields, o, c), out_root)
+
+
 def stream_dedup_cases(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Each case id once, from the streamed extract, as its earliest-loaded row."""
     out = _stream_run(spark, tables_dir, "stream_dedup_cases",

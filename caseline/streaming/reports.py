@@ -24,6 +24,7 @@ from caseline.functions.text import match_key
 from caseline.operators.joins import field_filter_flags
 from caseline.operators.profiles import late_rows
 from caseline.operators.report import TEXT_COLUMNS, report_columns
+from caseline.operators.summary import notice_message
 from caseline.operators.rules import WEEKLY_RULES, RuleSet, all_pass, case_rules, info_rules
 from caseline.schemas import CASES, REPORT_COLUMNS
 from caseline.session import checkpointed
@@ -134,6 +135,32 @@ def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame,
     )
 
 
+def stream_notices(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
+                   checkpoint: str, rules: RuleSet = WEEKLY_RULES,
+                   late_horizon: str | None = None) -> StreamingQuery:
+    """The run notice per Monday run, kept current as case rows stream in.
+
+    Same counts as ``stream_weekly_counts`` (distinct report rows per run date), with the
+    ISO week of the run date and the notice text a run would send. Each micro-batch
+    rewrites the complete table, one row per run date.
+    """
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
+    counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        week = F.weekofyear("run_date")
+        batch.select("run_date", "rows", week.alias("week"), notice_message(F.col("rows"), week).alias("message")) \
+            .coalesce(1).write.mode("overwrite").parquet(out_path)
+
+    return (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_dedup_cases(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each case id once: its least-loaded_at row, however late a repeat arrives.
 

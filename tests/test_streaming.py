@@ -121,3 +121,21 @@ def test_incremental_stream_with_late_horizon(spark, sf0001, scratch):
         ST.case_stream(spark, live), tables.info, tables.fields, out, ckpt, late_horizon="5000 days"
     ).awaitTermination()
     assert _keys(spark.read.parquet(out)) == _keys(weekly_backfill(tables))
+
+
+def test_stream_notices_restart(spark, sf0001, scratch):
+    parts = _split_extract(spark, sf0001, f"{scratch}/all")
+    live = f"{scratch}/live"
+    tables = load_case_tables(spark, sf0001)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _stage(live, parts[:2])
+    ST.stream_notices(ST.case_stream(spark, live), tables.info, tables.fields, out, ckpt).awaitTermination()
+    _stage(live, parts[2:])
+    ST.stream_notices(ST.case_stream(spark, live), tables.info, tables.fields, out, ckpt).awaitTermination()
+    got = {r["run_date"]: (r["rows"], r["message"]) for r in spark.read.parquet(out).collect()}
+    counts = weekly_case_counts(weekly_backfill(tables)).collect()
+    want = {
+        r["run_date"]: (r["rows"], f"der er: {r['rows']} nye sager i uge: {r['run_date'].isocalendar()[1]}")
+        for r in counts
+    }
+    assert got == want
