@@ -493,6 +493,11 @@ def weekly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.weekly_case_counts(W.weekly_backfill(load_case_tables(spark, tables_dir)))
 
 
+def missed_by_run(spark: SparkSession, tables_dir: str, run_time: str = "06:00") -> DataFrame:
+    """Per Monday run, the report rows it missed because they reached the extract later."""
+    return W.missed_by_run(load_case_tables(spark, tables_dir), run_time)
+
+
 def report_as_of(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=WEEK_TO,
                  as_of: dt.datetime = dt.datetime(2024, 1, 15, 6, 0)) -> DataFrame:
     """A window's report as a run at a past moment saw it."""

@@ -541,3 +541,21 @@ def report_window_overlap(scheduled: DataFrame, first_run: dt.date | str) -> Dat
     matched = cursor_day.join(before, condition, "left")
     reason = F.when(F.col("_published"), F.lit("repeated")).otherwise(F.lit("late"))
     return matched.select("run_date", "previous_run", reason.alias("reason"), *REPORT_COLUMNS)
+
+
+def missed_by_run(tables: CaseTables, run_time: str = "06:00", rules: RuleSet = WEEKLY_RULES) -> DataFrame:
+    """Per Monday run, the report rows it could not publish: they reached the extract later.
+
+    The whole-history backfill is computed twice in one plan: once from every case row,
+    and once keeping each row only if it was loaded by its own run's time (run date at
+    ``run_time``); each case row belongs to exactly one run, so that filter is per row.
+    Rows of the first that the second lacks are the ones the run missed: late arrivals,
+    and groups whose published form a late, smaller row would have replaced.
+    Columns: run_date and the five report columns.
+    """
+    hours, minutes = (int(p) for p in run_time.split(":"))
+    offset = F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(0))
+    due = reporting_run_date("case_ts").cast("timestamp_ntz") + offset
+    complete = weekly_backfill(tables, rules)
+    seen = weekly_backfill(CaseTables(tables.cases.where(F.col("loaded_at") <= due), tables.info, tables.fields), rules)
+    return complete.subtract(seen).select("run_date", *REPORT_COLUMNS)
