@@ -33,7 +33,7 @@ def test_report_pushes_window_to_scan(spark, sf001):
     "new_cases_report", "apply_rules", "weekly_case_counts", "cases_per_address", "busiest_addresses",
     "approx_distinct_addresses", "rule_drop_counts", "excluded_rows_audit", "multi_feed_report", "catch_up_runs",
     "order_report", "cursor_audit", "field_value_profile", "scheduled_runs", "report_window_overlap",
-    "address_shape_audit", "field_rule_audit",
+    "address_shape_audit", "field_rule_audit", "missed_by_run", "weekly_backfill",
 ])
 def test_no_python_and_no_nested_loop(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
