@@ -33,7 +33,7 @@ HOT = 255
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50, sketch_bits: int = 23
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50, sketch_bits: int = 24
 ) -> DataFrame:
     """``docs`` with passages that a smaller id holds taken out.
 
@@ -136,15 +136,23 @@ def _open_and_settled(batch: pa.RecordBatch, length: int, estimate) -> Iterator[
     least = doc[order][np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
     settled = np.zeros(len(order), bool)
     settled[order] = doc[order] > least
-    ends = np.cumsum(size) * 8
-    raw = key.tobytes()
-    keys = [None if s else raw[e - 8 * n : e] for s, e, n in zip(settled.tolist(), ends.tolist(), size.tolist(), strict=True)]
-    spread = np.where(settled, mix(doc.astype(np.uint64) + start.astype(np.uint64)), anchor)
+    raw, ends = key.tobytes(), np.cumsum(size) * 8
+    keys = [raw[e - 8 * n : e] for e, n in zip(ends[~settled].tolist(), size[~settled].tolist(), strict=True)]
+    yield from _passages(anchor[~settled], doc[~settled], start[~settled], size[~settled], keys)
+    doc, start, size = doc[settled], start[settled], size[settled]
+    if len(doc):
+        follows = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + size[:-1])
+        first = np.flatnonzero(np.r_[True, ~follows])
+        doc, start, size = doc[first], start[first], np.add.reduceat(size, first)
+        yield from _passages(mix(doc.astype(np.uint64) + start.astype(np.uint64)), doc, start, size, [None] * len(doc))
+
+
+def _passages(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, keys: list) -> Iterator[pa.RecordBatch]:
     for a in range(0, len(keys), 20_000):
         b = a + 20_000
         yield pa.record_batch(
-            [pa.array(spread[a:b].view(np.int64)), pa.array(doc[a:b]), pa.array(start[a:b].astype(np.int32)),
-             pa.array(size[a:b].astype(np.int32)), pa.array(keys[a:b], pa.binary())],
+            [pa.array(anchor[a:b].view(np.int64)), pa.array(doc[a:b]), pa.array(start[a:b].astype(np.int32)),
+             pa.array(n[a:b].astype(np.int32)), pa.array(keys[a:b], pa.binary())],
             ["anchor", "id", "start", "n", "keys"],
         )
 
