@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseline.llm.sketches import Batches
-from caseline.llm.word_arrays import byte_slices, mix
+from caseline.llm.word_arrays import byte_slices
 
-DIMENSIONS = 4096
+DIMENSION_BITS = 12
+DIMENSIONS = 1 << DIMENSION_BITS
 UNDETERMINED = "und"
 
 _LETTER = np.zeros(256, np.uint64)
@@ -31,7 +32,7 @@ _LETTER[128:] = np.arange(128, 256)
 
 def ngram_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, counts) of consecutive texts: a row of hashed n-gram counts for each."""
-    for row, data, offsets in byte_slices(column, 1_000_000):
+    for row, data, offsets in byte_slices(column, 500_000):
         texts = len(offsets) - 1
         # A gap before and after each text keeps n-grams from spanning two texts.
         text = np.repeat(np.arange(texts), np.diff(offsets))
@@ -48,14 +49,11 @@ def ngram_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             ((b << np.uint64(8)) | a | np.uint64(1 << 24), (a > 0) | (b > 0)),
             ((c << np.uint64(16)) | (b << np.uint64(8)) | a | np.uint64(2 << 24), (b > 0) & ((a > 0) | (c > 0))),
         ):
-            cell = (_CELLS[gram[some].astype(np.int64)]).astype(np.int64)
+            cell = ((gram[some] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - DIMENSION_BITS)).astype(np.int64)
             counts += np.bincount(owner[2:][some] * DIMENSIONS + cell, minlength=len(counts))[: len(counts)]
         yield row, counts.reshape(texts, DIMENSIONS)
 
 
-_CELLS = (mix(np.arange(3 << 24, dtype=np.uint64)) % np.uint64(DIMENSIONS)).astype(np.uint16)
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
