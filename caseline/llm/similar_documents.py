@@ -64,13 +64,15 @@ def similar_groups(
     links = sets.join(first, ["size", "d1", "d2"]).select(F.col("id").alias("a"), F.col("same").alias("b"))
     links = checkpointed(links.where("a <> b").distinct())
 
-    entries = checkpointed(_index(known, shingle, percent).join(
-        sets.where("size > 0").select("id", "bits").dropDuplicates(["id"]), "id"))
+    entries = _without_equal_lists(checkpointed(_index(known, shingle, percent)))
+    entries = checkpointed(entries.join(sets.where("size > 0").select("id", "bits").dropDuplicates(["id"]), "id"))
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")
     tested, groups, tries = nothing, None, 1
     while True:
-        proposed = checkpointed(_proposals(entries, groups, tested, percent, tries))
-        tries *= 8
+        found = checkpointed(_proposals(entries, groups, tested, percent, tries))
+        proposed = checkpointed(found.select("a", "b").distinct())
+        # A list without a possible pair now has none later.
+        entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 8
         if proposed.isEmpty():
             break
         confirmed = _confirmed(proposed, known, shingle, percent)
@@ -122,12 +124,12 @@ def _digests(batches: Batches, shingle: int) -> Batches:
 
 
 def _parities(tokens: np.ndarray) -> bytes:
-    """Four to eight bits for every shingle: whether an odd number of them fell on each.
+    """Two to four bits for every shingle: whether an odd number of them fell on each.
 
     The width is a power of two, and the bit comes from the hash's lowest bits, so the halves
     of a wider pattern xor-ed together are the next narrower pattern of the same set.
     """
-    width = max(64, 4 << max(0, len(tokens) - 1).bit_length())
+    width = max(64, 2 << max(0, len(tokens) - 1).bit_length())
     odd = np.bincount((tokens & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -174,12 +176,12 @@ def _index(known: DataFrame, shingle: int, percent: int) -> DataFrame:
         known.mapInArrow(prefixes, INDEX)
         .repartition("token")
         .sortWithinPartitions("token", "position", "size", "digest", "id")
-        .mapInArrow(_shared, "token long, id long, size int, position int, place int")
+        .mapInArrow(lambda batches: _shared(batches, percent), "token long, id long, size int, position int, place int")
     )
 
 
-def _shared(batches: Batches) -> Batches:
-    """Drops lists of one set and repeats of equal sets; numbers the entries of each list."""
+def _shared(batches: Batches, percent: int) -> Batches:
+    """Drops repeats of equal sets and entries without a possible partner; numbers the entries of each list."""
     held, token, place = None, None, 0
 
     def entries(rows: pa.RecordBatch, last_token: int | None, last_place: int):
@@ -205,17 +207,55 @@ def _shared(batches: Batches) -> Batches:
             tokens = batch.column(0).to_numpy()
             follows = np.r_[tokens[1:] == tokens[:-1], held.column(0)[0].as_py() == tokens[-1]]
             token, place = int(tokens[-1]), int(places[-1])
-            yield _placed(batch, places, (places > 0) | follows)
+            yield _placed(batch, places, ((places > 0) | follows) & _has_partner(batch, percent))
     if held is not None:
         places = entries(held, token, place)
         yield _placed(held, places, places > 0)
 
 
+def _has_partner(batch: pa.RecordBatch, percent: int, reach: int = 32) -> np.ndarray:
+    """Entries that may be similar to another of their list, by position and size.
+
+    Lists are compared up to ``reach`` entries apart; longer ones, and the first and last of
+    the batch, which may go on outside it, are kept whole.
+    """
+    token, size, position = (batch.column(i).to_numpy().astype(np.int64) for i in (0, 2, 3))
+    kept = (token == token[0]) | (token == token[-1])
+    for apart in range(1, min(reach, len(token) - 1) + 1):
+        a, b = slice(None, -apart), slice(apart, None)
+        near = token[a] == token[b]
+        if not near.any():
+            break
+        if apart < reach:
+            near &= (position[a] + position[b]) * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+            near &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+        kept[a] |= near
+        kept[b] |= near
+    if len(token) > reach:
+        kept |= np.isin(token, np.unique(token[reach:][token[reach:] == token[:-reach]]))
+    # No partner stands before the first of the list, and none is larger than size / percent.
+    first = np.maximum.accumulate(np.where(np.r_[True, token[1:] != token[:-1]], np.arange(len(token)), 0))
+    deep = (position + position[first]) * (100 + percent) * percent > (100 - percent) * size * (100 + percent)
+    return kept & ~(deep & (token != token[0]))
+
+
 def _placed(batch: pa.RecordBatch, places: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
     columns = [*batch.columns[:4], pa.array(places.astype(np.int32))]
     return pa.record_batch(columns, ["token", "id", "size", "position", "place"]).filter(pa.array(kept))
 
 
+def _without_equal_lists(entries: DataFrame) -> DataFrame:
+    """One list of those with the same sets: similar sets share many shingles.
+
+    The first in the order of shingles stays. Only the first shingle that two sets share
+    bounds their similarity by its positions.
+    """
+    lists = entries.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min(F.struct("id", "position")).alias("least"))
+    first = lists.groupBy("n", "members", "least.id").agg(F.min(F.struct("least.position", "token")).alias("kept"))
+    return entries.join(first.select("kept.token"), "token", "left_semi")
+
+
 def _proposals(entries: DataFrame, groups: DataFrame | None, tested: DataFrame, percent: int, tries: int) -> DataFrame:
     """Untested pairs (a < b) of different groups that may be similar, up to ``tries`` for each set and group."""
     if groups is None:
@@ -243,8 +283,7 @@ def _proposals(entries: DataFrame, groups: DataFrame | None, tested: DataFrame,
         .select("token", "x", "y", "block", "position", "size", "id", "grp", "bits", "failed")
         .repartition("token", "x", "y")
         .sortWithinPartitions("token", "x", "y", "block", "position", "size", "id")
-        .mapInArrow(lambda batches: _linked_once(batches, percent, tries), "a long, b long")
-        .distinct()
+        .mapInArrow(lambda batches: _linked_once(batches, percent, tries), "token long, a long, b long")
     )
 
 
@@ -253,7 +292,9 @@ def _linked_once(batches: Batches, percent: int, tries: int) -> Batches:
     for opened in _opened(batches):
         pairs = _joining_pairs(opened, percent, tries)
         if pairs:
-            yield pa.record_batch([pa.array([min(p) for p in pairs], pa.int64()), pa.array([max(p) for p in pairs], pa.int64())], ["a", "b"])
+            token = opened.column(0).slice(0, 1).take(pa.array([0] * len(pairs)))
+            a, b = (pa.array([side(p) for p in pairs], pa.int64()) for side in (min, max))
+            yield pa.record_batch([token, a, b], ["token", "a", "b"])
 
 
 def _opened(batches: Batches) -> Iterator[pa.RecordBatch]:
