@@ -222,7 +222,7 @@ def find_secrets(docs: DataFrame, model: TagModel | None, id_column: str = "doc_
     def scan(batches: Batches) -> Batches:
         for batch in batches:
             found = [[m[:3] for m in pattern_matches(text.as_py() or "")] for text in batch.column(1)]
-            for words in words_of(batch.column(1), _TOKEN, 4_000_000) if shared.value else ():
+            for words in words_of(batch.column(1), _TOKEN, 1_000_000) if shared.value else ():
                 if not len(words.start):
                     continue
                 tags = shared.value.tags(*token_features(words))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 """Texts are handled in slices of about this many bytes; a longer text is a slice of its own."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -99,7 +99,7 @@ class Words:
         return np.repeat(np.arange(self.texts), np.diff(self.first))
 
 
-def byte_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def byte_slices(column: pa.Array, size: int = SLICE_BYTES, texts: int = 10_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of consecutive runs of texts; a null text has no bytes."""
     column = column.cast(pa.large_binary())
     if not len(column):
@@ -109,7 +109,7 @@ def byte_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
-        stop = min(stop, len(column))
+        stop = min(stop, len(column), row + texts)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
