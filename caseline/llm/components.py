@@ -11,10 +11,10 @@ from caseline.session import checkpointed
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(id, component) for every id in ``links``: the smallest id it can reach.
 
-    Each step points every id at the least id its neighbours point at, and links the pointed
-    ids in place of the old ones, so that distances at least halve along chains and a star of
-    any size takes two steps. All steps are joins and minimum aggregates that combine before
-    the shuffle; an id with very many links is never gathered in one task.
+    Each step points every id at its least neighbour, follows the pointers to their ends and
+    links those ends in place of the old ids, until no links are left. All steps are joins and
+    minimum aggregates that combine before the shuffle; an id with very many links is never
+    gathered in one task.
     """
     edges = checkpointed(
         links.select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u")).where("u < v").distinct()
@@ -24,11 +24,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while not edges.isEmpty():
         both = edges.union(edges.select("u", "v"))
         least = both.groupBy(F.col("v").alias("id")).agg(F.least(F.min("u"), F.col("id")).alias("root"))
-        # Pointers lead to smaller ids only; following them twice shortens long chains.
-        hop = least.select(F.col("id").alias("root"), F.col("root").alias("further"))
-        least = checkpointed(
-            least.join(hop, "root", "left").select("id", F.coalesce("further", "root").alias("root"))
-        )
+        while True:  # follow pointers, twice as far each time, until all end at a local minimum
+            hop = least.select(F.col("id").alias("root"), F.col("root").alias("further"))
+            jumped = checkpointed(least.join(hop, "root"))
+            least = jumped.select("id", F.col("further").alias("root"))
+            if jumped.where("further <> root").isEmpty():
+                break
         known = checkpointed(
             known.join(least.select(F.col("id").alias("component"), "root"), "component", "left")
             .select("id", F.coalesce("root", "component").alias("component"))
