@@ -66,7 +66,7 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_neighbours(
-    candidates: DataFrame, queries: DataFrame, k: int = 10, probes: int = 24, least_candidates: int = 2000,
+    candidates: DataFrame, queries: DataFrame, k: int = 10, probes: int = 64, least_candidates: int = 2000,
     chunk: int = 4096, certainty: float = 2.1,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank (from 1), id, distance.
@@ -143,6 +143,7 @@ def _scan(rows: pd.DataFrame, asking: pd.DataFrame, rotation: np.ndarray, k: int
     out = []
     for query_id, query in zip(asking["id"], asking["vector"], strict=True):
         turned_query = query @ rotation
+        rounding = 1e-12 * (query @ query)  # equal vectors may differ a little once rotated
         # The nearest of a few candidates bound the distance that matters.
         first = np.flatnonzero(ids[: 8 * k] != query_id)
         near = np.sort(((original[first] - query) ** 2).sum(1))
@@ -155,7 +156,7 @@ def _scan(rows: pd.DataFrame, asking: pd.DataFrame, rotation: np.ndarray, k: int
             seen = min(size, at + step)
             share = seen / size
             slack = 1 + 1e-9 if seen == size else (1 + certainty / math.sqrt(seen)) ** 2
-            kept = partial <= limit * share * slack
+            kept = partial <= limit * share * slack + rounding
             alive, partial = alive[kept], partial[kept]
             if len(alive) > 4 * k and seen < size:  # the most promising tighten the bound
                 best = alive[np.argpartition(partial, k)[:k]]

@@ -36,7 +36,7 @@ from caseline.llm.word_arrays import FOLDED, Words, mix, run_hashes, words_of
 from caseline.session import checkpointed
 
 CELL_BITS = 18
-FILTER_BITS = 24
+FILTER_BITS = 22
 BLOCK = 2048
 INDEX = "token long, id long, size int, position int, digest long"
 
@@ -72,7 +72,7 @@ def similar_groups(
         found = checkpointed(_proposals(entries, groups, tested, percent, tries))
         proposed = checkpointed(found.select("a", "b").distinct())
         # A list without a possible pair now has none later.
-        entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 8
+        entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 64
         if proposed.isEmpty():
             break
         confirmed = _confirmed(proposed, known, shingle, percent)
