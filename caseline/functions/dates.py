@@ -25,7 +25,7 @@ DATE_STYLES = {
 REPORT_LABEL = "Byggesager fra uge"
 
 # ISO 8601 date, optionally with 'T' or a space and HH:mm, HH:mm:ss or HH:mm:ss.ffffff.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

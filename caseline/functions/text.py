@@ -49,14 +49,14 @@ def nfc(c: Column | str) -> Column:
 
     Spark SQL has no normalization function, but Spark ships ICU4J (for its collations),
     whose static ``Normalizer.compose(text, false)`` is NFC. It is called with the built-in
-    ``reflect`` on the JVM, only for values that hold a combining mark; all other values,
-    nulls included, pass through unchanged.
+    ``reflect`` on the JVM, only for values with a character from U+0300 up, since NFC changes
+    no text below that; all other values, nulls included, pass through unchanged.
     """
     c = _col(c)
     composed = F.call_function(
         "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)
     )
-    return F.when(c.rlike(r"\p{M}"), composed).otherwise(c)
+    return F.when(c.rlike(r"[^\x{0}-\x{2FF}]"), composed).otherwise(c)
 
 
 def address_key(c: Column | str) -> Column:

@@ -75,7 +75,7 @@ def split_by_known_case(cases: DataFrame, child: DataFrame, **skew_options) -> t
     joins salt them, so a bulk case spreads over many tasks.
     """
     known = cases.select("case_id").distinct()
-    detect = {k: skew_options.pop(k) for k in ("min_rows", "max_keys") if k in skew_options}
+    detect = {k: skew_options.pop(k) for k in ("min_rows",) if k in skew_options}
     hot = hot_keys(child, "case_id", **detect)
     clean = skew_join(known, child, "case_id", "left_semi", hot=hot, **skew_options)
     unknown = skew_join(known, child, "case_id", "left_anti", hot=hot, **skew_options)

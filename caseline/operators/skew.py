@@ -8,42 +8,28 @@ side's hot rows are spread over those salts, and the few partner rows of each ho
 copied once per salt. Cold keys keep salt 0 and join as usual. Every big row still meets
 every partner row of its key exactly once, so results are unchanged.
 
-Only the hot-key list reaches the driver, and it is bounded by ``max_keys``.
+The hot keys stay in a Spark table, however many there are; only their number reaches the
+driver. They are broadcast up to ``BROADCAST_KEYS`` and joined by a shuffle beyond that.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from caseline.session import checkpointed
 
 SALT = "_salt"
 SALTS = "_salts"
 
 
-def hot_keys(
-    big: DataFrame, key: str, min_rows: int = 1_000_000, max_keys: int = 1000
-) -> list[tuple[object, int]]:
-    """Keys holding at least ``min_rows`` rows, largest first, at most ``max_keys`` of them.
+BROADCAST_KEYS = 100_000
 
-    Keys beyond the cap still join correctly, only without salting.
-    """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    top = counts.orderBy(F.col("_n").desc()).limit(max_keys).collect()
-    return [(row[key], int(row["_n"])) for row in top]
 
-
-def _salt_table(big: DataFrame, key: str, hot: Sequence[tuple[object, int]], rows_per_salt: int,
-                max_salts: int) -> DataFrame:
-    spark = big.sparkSession
-    schema = T.StructType(
-        [T.StructField(key, big.schema[key].dataType), T.StructField(SALTS, T.IntegerType())]
-    )
-    rows = [(k, max(1, min(max_salts, math.ceil(n / rows_per_salt)))) for k, n in hot]
-    return spark.createDataFrame(rows, schema)
+def hot_keys(big: DataFrame, key: str, min_rows: int = 1_000_000) -> DataFrame:
+    """(key, _n) for every key that holds at least ``min_rows`` rows."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return checkpointed(counts.where((F.col("_n") >= min_rows) & F.col(key).isNotNull()))
 
 
 def skew_join(
@@ -52,10 +38,8 @@ def skew_join(
     key: str,
     how: str = "inner",
     min_rows: int = 1_000_000,
-    max_keys: int = 1000,
     rows_per_salt: int = 250_000,
-    max_salts: int = 4096,
-    hot: Sequence[tuple[object, int]] | None = None,
+    hot: DataFrame | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """Join with hot keys of ``big`` split over several tasks.
@@ -65,19 +49,20 @@ def skew_join(
     these by the callers, so that unmatched rows are never multiplied by salts.
     """
     if hot is None:
-        hot = hot_keys(big, key, min_rows=min_rows, max_keys=max_keys)
-    if not hot:
+        hot = hot_keys(big, key, min_rows=min_rows)
+    n_hot = hot.count()
+    if not n_hot:
         if how == "inner":
             return small.join(big, key, "inner")
         return big.join(small.select(key).distinct(), key, how)
 
-    salts = F.broadcast(_salt_table(big, key, hot, rows_per_salt, max_salts))
-    # A seeded rand is recomputed identically when a lost task re-reads its input split.
-    big_salted = big.join(salts, key, "left").withColumn(
-        SALT,
-        F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-            F.floor(F.rand(seed) * F.col(SALTS)).cast("int")
-        ),
+    salts = hot.select(key, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias(SALTS))
+    if n_hot <= BROADCAST_KEYS:
+        salts = F.broadcast(salts)
+    # Drawn where the rows are read, before any shuffle of this join: a task that runs again
+    # on the same input split draws the same numbers.
+    big_salted = big.withColumn(SALT, F.rand(seed)).join(salts, key, "left").withColumn(
+        SALT, F.coalesce(F.floor(F.col(SALT) * F.col(SALTS)), F.lit(0)).cast("int")
     ).drop(SALTS)
     partner = small if how == "inner" else small.select(key).distinct()
     partner_salted = partner.join(salts, key, "left").withColumn(
@@ -98,7 +83,7 @@ def left_join_many(
     right: DataFrame,
     key: str,
     matched_flag: str,
-    hot: Sequence[tuple[object, int]] | None = None,
+    hot: DataFrame | None = None,
     **skew_options,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``key`` where ``right`` may be skewed.

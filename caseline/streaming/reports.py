@@ -31,24 +31,25 @@ from caseline.session import checkpointed
 
 
 def case_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The case extract as a stream of files, oldest first, with the declared schema."""
-    reader = spark.readStream.schema(CASES).option("latestFirst", "false")
+                max_bytes_per_trigger: int = 64 * 1024**3) -> DataFrame:
+    """The case extract as a stream of files, oldest first, with the declared schema.
+
+    A micro-batch takes as many files as fit ``max_bytes_per_trigger``, one at least.
+    """
+    reader = spark.readStream.schema(CASES).option("latestFirst", "false").option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_bytes_per_trigger: int = 64 * 1024**3) -> DataFrame:
     """Stream the case table at ``path``, a folder of files or a single file."""
     files = spark.read.schema(CASES).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
     if single:
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return case_stream(spark, folder, file_glob=name, max_files_per_trigger=max_files_per_trigger)
-    return case_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+        return case_stream(spark, folder, file_glob=name, max_bytes_per_trigger=max_bytes_per_trigger)
+    return case_stream(spark, path, max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
@@ -84,43 +85,33 @@ def _dedup_keys() -> list[str]:
     return ["run_date", "case_date", *[f"_key_{c}" for c in TEXT_COLUMNS]]
 
 
-def _distinct_report_rows(rows: DataFrame, late_horizon: str | None) -> DataFrame:
+def _distinct_report_rows(rows: DataFrame) -> DataFrame:
     """Drop repeats of report groups across micro-batches and restarts.
 
-    Without ``late_horizon`` the state keeps every group ever seen, so a row arriving
-    however late is still recognized (exact). With a horizon such as ``"180 days"`` the
-    run date becomes the event time: groups of runs older than the newest run minus the
-    horizon are evicted from state, and rows for such runs are dropped as too late. That
-    bounds the state at the cost of rows arriving beyond the horizon.
+    The state keeps every group ever seen, so a row arriving however late is recognized.
     """
-    if late_horizon is None:
-        return rows.dropDuplicates(_dedup_keys())
-    timed = rows.withColumn("_run_time", F.col("run_date").cast("timestamp")).withWatermark("_run_time", late_horizon)
-    return timed.dropDuplicates(_dedup_keys() + ["_run_time"]).drop("_run_time")
+    return rows.dropDuplicates(_dedup_keys())
 
 
 def incremental_stream(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
-                       checkpoint: str, rules: RuleSet = WEEKLY_RULES,
-                       late_horizon: str | None = None) -> StreamingQuery:
+                       checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
     """Append each new report row once, under its Monday run, to a Parquet table.
 
     A group's representative is its first row to arrive. Start with a one-shot trigger:
     it processes all files available and stops; rerun it to process new files.
-    ``late_horizon`` bounds the de-duplication state (see ``_distinct_report_rows``).
     """
-    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules))
     return _run(rows.select("run_date", *REPORT_COLUMNS), out_path, checkpoint)
 
 
 def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
-                         checkpoint: str, rules: RuleSet = WEEKLY_RULES,
-                         late_horizon: str | None = None) -> StreamingQuery:
+                         checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
     """Running count of distinct report rows per Monday run.
 
     Each micro-batch rewrites the complete count table (one row per run date, so bounded
     by the number of weeks); a restart continues from the checkpointed state.
     """
-    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules))
     counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -136,15 +127,14 @@ def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame,
 
 
 def stream_notices(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
-                   checkpoint: str, rules: RuleSet = WEEKLY_RULES,
-                   late_horizon: str | None = None) -> StreamingQuery:
+                   checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
     """The run notice per Monday run, kept current as case rows stream in.
 
     Same counts as ``stream_weekly_counts`` (distinct report rows per run date), with the
     ISO week of the run date and the notice text a run would send. Each micro-batch
     rewrites the complete table, one row per run date.
     """
-    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules), late_horizon)
+    rows = _distinct_report_rows(reportable_stream(stream, info, fields, rules))
     counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

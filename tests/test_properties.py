@@ -144,3 +144,19 @@ def test_catch_up_equals_run_by_run_with_gaps(spark, rows):
         if report:
             cursor = max(r["case_date"] for r in report)
     assert got == sorted(want)
+
+
+def test_characters_that_nfc_changes_without_combining_marks(spark):
+    from caseline.functions.text import nfc
+
+    pairs = [("\u037e", ";"), ("\u1f71", "\u03ac"), ("\u2001", "\u2003"), ("\u1100\u1161", "\uac00"), ("a\u030a", "\u00e5"), ("\u00e5", "\u00e5"), (None, None)]
+    texts = [text for text, _ in pairs]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(nfc("t")).collect()
+    assert [r[0] for r in rows] == [composed for _, composed in pairs]
+
+
+def test_timestamp_text_with_a_trailing_line_break_is_null(spark):
+    from caseline.functions.dates import coerce_timestamp
+
+    row = spark.createDataFrame([("2024-01-08\n", "2024-01-08")], "a string, b string").select(coerce_timestamp("a"), coerce_timestamp("b")).first()
+    assert row[0] is None and row[1] is not None

@@ -19,7 +19,7 @@ def test_salted_left_join_equals_plain(spark, sf0001):
     cases = table_scan(spark, sf0001, "cases")
     fields = table_scan(spark, sf0001, "case_fields")
     hot = hot_keys(fields, "case_id", min_rows=20)
-    assert hot, "the bulk case should count as hot at this threshold"
+    assert not hot.isEmpty(), "the bulk case should count as hot at this threshold"
     salted = join_fields(cases, fields, min_rows=20, rows_per_salt=7)
     plain = (
         cases.select("case_id", "case_ts")
@@ -46,6 +46,14 @@ def test_inner_join_with_hot_key_on_both_sides(spark):
     assert _multiset(salted.select("k", "a", "b")) == _multiset(small.join(big, "k").select("k", "a", "b"))
 
 
+def test_every_hot_key_is_split(spark):
+    big = spark.range(6000).selectExpr("id % 1500 AS k", "id AS b")
+    assert hot_keys(big, "k", min_rows=4).count() == 1500
+    small = spark.range(1500).selectExpr("id AS k", "-id AS a")
+    salted = skew_join(small, big, "k", "inner", min_rows=4, rows_per_salt=1)
+    assert _multiset(salted.select("k", "a", "b")) == _multiset(small.join(big, "k").select("k", "a", "b"))
+
+
 def test_repeat_rows(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 25)], "k string, n int")
     out = Counter(r["k"] for r in repeat_rows(df, "n", chunk=3).collect())

@@ -110,19 +110,6 @@ def test_stream_late_rows(spark, sf0001, scratch):
     assert got == want
 
 
-def test_incremental_stream_with_late_horizon(spark, sf0001, scratch):
-    parts = _split_extract(spark, sf0001, f"{scratch}/all")
-    live = f"{scratch}/live"
-    tables = load_case_tables(spark, sf0001)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    _stage(live, parts)
-    # A horizon longer than the whole history keeps every row: equal to the exact result.
-    ST.incremental_stream(
-        ST.case_stream(spark, live), tables.info, tables.fields, out, ckpt, late_horizon="5000 days"
-    ).awaitTermination()
-    assert _keys(spark.read.parquet(out)) == _keys(weekly_backfill(tables))
-
-
 def test_stream_notices_restart(spark, sf0001, scratch):
     parts = _split_extract(spark, sf0001, f"{scratch}/all")
     live = f"{scratch}/live"
