@@ -90,3 +90,15 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """``df`` written once as a Parquet table in the shared work folder and read back.
+
+    Like ``checkpointed``, but each row is computed once (a checkpoint runs its last stage
+    twice), the table is compressed, and later readers take only the columns they need. The
+    order of rows is not kept. Small row groups bound the memory of the writing tasks.
+    """
+    folder = work_folder(df.sparkSession, "stored")
+    df.write.option("parquet.block.size", 16 * 1024**2).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
