@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from caseline.llm.components import connected_components
 from caseline.llm.sketches import Batches, merged_sketch
 from caseline.llm.word_arrays import FOLDED, Words, mix, run_hashes, words_of
-from caseline.session import checkpointed
+from caseline.session import stored
 
 CELL_BITS = 18
 FILTER_BITS = 22
@@ -57,28 +57,28 @@ def similar_groups(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id IS NOT NULL")
-    sets = checkpointed(
+    sets = stored(
         texts.mapInArrow(lambda batches: _digests(batches, shingle), "id long, size long, d1 long, d2 long, bits binary")
     )
     first = sets.where("size > 0 AND id IS NOT NULL").groupBy("size", "d1", "d2").agg(F.min("id").alias("same"))
     links = sets.join(first, ["size", "d1", "d2"]).select(F.col("id").alias("a"), F.col("same").alias("b"))
-    links = checkpointed(links.where("a <> b").distinct())
+    links = stored(links.where("a <> b").distinct())
 
-    entries = _without_equal_lists(checkpointed(_index(known, shingle, percent)))
-    entries = checkpointed(entries.join(sets.where("size > 0").select("id", "bits").dropDuplicates(["id"]), "id"))
+    entries = _without_equal_lists(stored(_index(known, shingle, percent)))
+    entries = stored(entries.join(sets.where("size > 0").select("id", "bits").dropDuplicates(["id"]), "id"))
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")
     tested, groups, tries = nothing, None, 1
     while True:
-        found = checkpointed(_proposals(entries, groups, tested, percent, tries))
-        proposed = checkpointed(found.select("a", "b").distinct())
+        found = stored(_proposals(entries, groups, tested, percent, tries))
+        proposed = stored(found.select("a", "b").distinct())
         # A list without a possible pair now has none later.
         entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 64
         if proposed.isEmpty():
             break
         confirmed = _confirmed(proposed, known, shingle, percent)
-        links = checkpointed(links.union(confirmed))
-        tested = checkpointed(tested.union(proposed))
-        groups = checkpointed(connected_components(links))
+        links = stored(links.union(confirmed))
+        tested = stored(tested.union(proposed))
+        groups = stored(connected_components(links))
     groups = connected_components(links) if groups is None else groups
     return sets.join(groups, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
@@ -402,7 +402,7 @@ def _confirmed(pairs: DataFrame, known: DataFrame, shingle: int, percent: int) -
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    contents = checkpointed(known.mapInArrow(full_sets, "id long, tokens binary").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+    contents = stored(known.mapInArrow(full_sets, "id long, tokens binary").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
     return (
         pairs.join(contents.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
         .join(contents.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
