@@ -99,8 +99,8 @@ def _feed_rules_pass() -> Column:
     trimmed = F.lower(F.trim(F.col("title")))
     case_type = F.lower(F.col("case_type"))
     checks = [
-        ~F.array_contains(F.col("r_codes"), match_key("class_code")),
-        ~F.array_contains(F.col("r_case_types"), match_key("case_type")),
+        (F.size("r_codes") == 0) | ~F.array_contains(F.col("r_codes"), match_key("class_code")),
+        (F.size("r_case_types") == 0) | ~F.array_contains(F.col("r_case_types"), match_key("case_type")),
         F.when(F.col("r_prefix").isNull(), True).otherwise(~F.startswith(case_type, F.col("r_prefix"))),
         F.when(F.col("r_title").isNull(), True).otherwise(trimmed != F.col("r_title")),
         F.when(F.col("r_fragments").isNull(), True).otherwise(~F.call_function("like", title, F.col("r_fragments"))),
@@ -165,7 +165,8 @@ def feed_rule_sets(
     blocked, null_only = _blocked_by_fields(
         tables.fields, rule_table.where(F.col("feed").isin(list(starts))), broadcast_rules=small_rules
     )
-    rows = kept.join(blocked, ["feed", "case_id"], "left_anti").join(null_only, "case_id", "left_anti")
+    no_value = (kept["case_id"] == null_only["case_id"]) & (F.size(kept["r_field_values"]) > 0)
+    rows = kept.join(null_only, no_value, "left_anti").join(blocked, ["feed", "case_id"], "left_anti")
     return distinct_rows(rows.select("feed", *report_columns()), by=("feed",)).select("feed", *REPORT_COLUMNS)
 
 
@@ -180,8 +181,8 @@ def _blocked_by_fields(fields: DataFrame, rule_table: DataFrame,
     the bulk case map-side. A case is allowed by a feed when it has a non-null value outside
     the feed's excluded list: it is blocked when its non-null values number no more than
     its values the feed excludes (an equi-join of values to the small excluded-value table).
-    Cases with only null values are blocked for every feed, so they are returned as a
-    separate list of case ids.
+    Cases with only null values are blocked for every feed that excludes any value, so they
+    are returned as a separate list of case ids.
     """
     values = fields.select("case_id", match_key("field_value").alias("value_key")).distinct()
     per_case = values.groupBy("case_id").agg(F.count("value_key").alias("_values"))

@@ -25,7 +25,7 @@ from caseline.operators import rules as RU
 from caseline.operators import summary as S
 from caseline.plans import weekly as W
 from caseline.schemas import CASES, TABLES
-from caseline.session import checkpointed, work_folder
+from caseline.session import checkpointed, stored, work_folder
 from caseline.sources import sinks
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
 from caseline.sources.tables import load_case_tables, load_cursors, table_path
@@ -390,23 +390,25 @@ def multi_feed_report(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN
 def advance_cursor(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, out_root: str | None = None) -> DataFrame:
     """Each readable feed's cursor after a run; moved feeds get a new history row.
 
-    Publishes each feed's report (one folder per feed) first, then appends one cursor row
-    per moved feed to the history log under out_root.
+    Cursors are read from the stored history and the log under out_root, so a later run in
+    the same out_root continues from this one. Each feed's report is published first, in a
+    folder of its feed and window that leaves earlier windows alone; then one cursor row per
+    moved feed is appended to the log.
     """
     out_root = out_root or work_folder(spark, "advance_cursor")
-    tables = load_case_tables(spark, tables_dir)
-    cursors = load_cursors(spark, tables_dir)
-    rows, _ = W.multi_feed_report(spark, tables, cursors, run_date)
-    rows.write.mode("overwrite").partitionBy("feed").parquet(f"{out_root}/reports")
-    published = spark.read.parquet(f"{out_root}/reports")
-    latest = published.groupBy("feed").agg(F.max("case_date").alias("_latest"))
+    history = W.CursorHistory(spark, f"{out_root}/cursor_log", table_path(tables_dir, "report_cursors"))
+    cursors = checkpointed(history.read())
+    rows, _ = W.multi_feed_report(spark, load_case_tables(spark, tables_dir), cursors, run_date)
     readable = C.current_cursors(cursors).where("readable").select("feed", F.col("cursor_date").alias("old_cursor"))
+    reported = stored(rows.join(readable, "feed"))
+    window = F.concat_ws("_", "old_cursor", F.lit(D.last_sunday_of(D.as_date(run_date))))
+    W.write_parts(reported.withColumn("window", window).drop("old_cursor"), f"{out_root}/reports", "feed", "window")
+    latest = reported.groupBy("feed").agg(F.max("case_date").alias("_latest"))
     new = F.coalesce(F.col("_latest"), F.col("old_cursor"))
     result = checkpointed(readable.join(latest, "feed", "left").select(
         "feed", "old_cursor", new.alias("new_cursor"), (new > F.col("old_cursor")).alias("moved")
     ))
     run_at = dt.datetime.combine(D.as_date(run_date), dt.time(6, 0))
-    history = W.CursorHistory(spark, f"{out_root}/cursor_log", table_path(tables_dir, "report_cursors"))
     history.append(result.where("moved").select(
         "feed", F.date_format("new_cursor", "yyyy-MM-dd").alias("cursor"), F.lit(run_at).cast("timestamp_ntz").alias("set_at")
     ))

@@ -57,8 +57,9 @@ class CursorHistory:
             log = self.spark.read.schema(REPORT_CURSORS).parquet(self.log_path)
             log.schema  # the path is resolved here; a missing log is an empty history
             parts.append(log)
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         if not parts:
             return self.spark.createDataFrame([], REPORT_CURSORS)
         out = parts[0]
@@ -70,6 +71,11 @@ class CursorHistory:
         rows.select(*REPORT_CURSORS.fieldNames()).coalesce(1).write.mode("append").parquet(self.log_path)
 
 
+def write_parts(rows: DataFrame, path: str, *by: str) -> None:
+    """Write a Parquet table in folders of ``by``, replacing only the folders that get rows."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 @dataclass(frozen=True)
 class RunResult:
     feed: str
@@ -396,9 +402,9 @@ def all_feeds_run(
     ``run_date`` (shared plan, see ``multi_feed_report``). The rows are checkpointed once;
     then, in order: all reports are written as CSV under
     ``<out_root>/reports/feed=<feed>/window=<from>_<to>/`` (dynamic partition overwrite, so
-    a rerun replaces only its own feed-and-window folders); the per-feed column widths,
-    table extents and notices are written beside them; feeds with unreadable cursors are
-    listed in ``rejected_feeds``; and only then is one cursor row appended per feed that
+    a rerun replaces only its own feed-and-window folders); the column widths, table extents
+    and notices are written beside them, also per feed and window; feeds with unreadable
+    cursors are listed in ``rejected_feeds`` per run date; and only then is one cursor row appended per feed that
     reported rows. Returns one row per reporting feed, like ``weekly_report_run``.
     """
     run_date = as_date(run_date)
@@ -425,18 +431,17 @@ def all_feeds_run(
     writer.csv(f"{out_root}/reports")
     stage("reports_written")
 
-    by = ("feed",)
-    column_widths(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/column_widths")
-    table_extent(staged, by=by).write.mode("overwrite").parquet(f"{out_root}/table_extent")
+    starts_of = start_table.select("feed", window.alias("window"))
+    for name, profile in (("column_widths", column_widths), ("table_extent", table_extent)):
+        write_parts(profile(staged, by=("feed",)).join(starts_of, "feed"), f"{out_root}/{name}", "feed", "window")
     week = F.weekofyear(F.lit(run_date))
     summary = checkpointed(staged.groupBy("feed", "date_from").agg(
         F.count(F.lit(1)).alias("rows"), F.max("case_date").alias("latest_date")
     ))
-    summary.select("feed", "rows", "latest_date", week.alias("week"),
-                   notice_message(F.col("rows"), week).alias("message")).write.mode("overwrite").parquet(
-        f"{out_root}/notices"
-    )
-    rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_feeds")
+    notices = summary.select("feed", window.alias("window"), "rows", "latest_date", week.alias("week"),
+                             notice_message(F.col("rows"), week).alias("message"))
+    write_parts(notices, f"{out_root}/notices", "feed", "window")
+    write_parts(rejected.withColumn("run_date", F.lit(run_date)), f"{out_root}/rejected_feeds", "run_date")
     stage("side_outputs_written")
 
     history.append(summary.select(

@@ -10,6 +10,7 @@ The write is a distributed write of the report's partitions, never a single-mach
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,6 @@ CSV_OPTIONS = {
 }
 
 
-EMPTY_PLACEHOLDER = "\u0000"
-
-
 def window_folder(root: str, date_from: dt.date | str, date_to: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{dt.date.fromisoformat(str(date_from)).isoformat()}_{dt.date.fromisoformat(str(date_to)).isoformat()}"
 
@@ -62,15 +60,16 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     """A published folder read back as text: one row per report row, columns as headers.
 
     An unquoted empty field reads as null and a quoted one as ''. The CSV reader turns both
-    into null when they share a spelling, so quoted empties are read as a NUL placeholder
-    first and mapped back to ''.
+    into null when they share a spelling, so quoted empties are read as a random text, new
+    for each call, and mapped back to ''.
     """
+    quoted_empty = uuid.uuid4().hex
     schema = T.StructType([T.StructField(h, T.StringType()) for h in REPORT_HEADERS])
     reader = spark.read.schema(schema).option("multiLine", "true")
     for key, value in CSV_OPTIONS.items():
         if key != "emptyValue":
             reader = reader.option(key, value)
-    raw = reader.option("emptyValue", EMPTY_PLACEHOLDER).csv(path)
+    raw = reader.option("emptyValue", quoted_empty).csv(path)
     return raw.select(
-        *[F.when(F.col(h) == EMPTY_PLACEHOLDER, F.lit("")).otherwise(F.col(h)).alias(h) for h in REPORT_HEADERS]
+        *[F.when(F.col(h) == quoted_empty, F.lit("")).otherwise(F.col(h)).alias(h) for h in REPORT_HEADERS]
     )

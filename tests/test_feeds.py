@@ -11,7 +11,8 @@ from caseline.operators.report import new_cases_report
 from caseline.operators.rules import WEEKLY_RULES
 from caseline.plans.feeds import RULE_TABLE, feed_rule_sets, rule_rows
 from caseline.plans.weekly import last_sunday_of, multi_feed_report
-from caseline.sources.tables import load_case_tables, load_cursors
+from caseline.schemas import CASE_FIELDS, CASE_INFO, CASES, REPORT_CURSORS
+from caseline.sources.tables import CaseTables, load_case_tables, load_cursors
 
 
 def _multiset(rows):
@@ -50,3 +51,17 @@ def test_each_feed_matches_its_own_rule_set(spark, sf001):
         mine = [r[1:] for r in got if r["feed"] == feed]
         assert _multiset(mine) == _multiset(want), feed
     assert {r["feed"] for r in got} <= set(variants)
+
+
+def test_unlisted_rules_exclude_nothing(spark):
+    # Made-up rows: a null code, and a case whose only field value is null.
+    day = dt.datetime(2024, 1, 9)
+    cases = spark.createDataFrame([("a", "A", day, None, "t", day), ("b", "B", day, "1", "t", day)], CASES)
+    info = spark.createDataFrame([("a", "x", "y"), ("b", "x", "y")], CASE_INFO)
+    fields = spark.createDataFrame([("b", "f", None)], CASE_FIELDS)
+    cursors = spark.createDataFrame([(f, "2024-01-08", day) for f in ("open", "strict")], REPORT_CURSORS)
+    rules = [("open", "title_terms", 0, "zzz"), ("strict", "excluded_codes", 0, "9"), ("strict", "excluded_field_values", 0, "v")]
+    got = feed_rule_sets(
+        spark, CaseTables(cases, info, fields), cursors, spark.createDataFrame(rules, RULE_TABLE), dt.date(2024, 1, 15)
+    ).collect()
+    assert sorted((r["feed"], r["case_number"]) for r in got) == [("open", "A"), ("open", "B")]

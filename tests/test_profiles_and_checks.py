@@ -166,3 +166,19 @@ def test_field_rule_audit_brute_force(spark, sf001):
         if len(distinct) == 1 and distinct <= excluded:
             want[next(iter(distinct))] += 1
     assert got == dict(want) and got
+
+
+def test_second_advance_continues_and_keeps_reports(spark, sf001, scratch):
+    first = {r["feed"]: r for r in jobs.advance_cursor(spark, sf001, out_root=scratch).collect()}
+    reports = spark.read.parquet(f"{scratch}/reports").count()
+    log = spark.read.parquet(f"{scratch}/cursor_log").count()
+    again = {r["feed"]: r for r in jobs.advance_cursor(spark, sf001, out_root=scratch).collect()}
+    assert log and {f: r["old_cursor"] for f, r in again.items()} == {f: r["new_cursor"] for f, r in first.items()}
+    assert not any(r["moved"] for r in again.values())
+    assert spark.read.parquet(f"{scratch}/cursor_log").count() == log
+    assert spark.read.parquet(f"{scratch}/reports").count() >= reports
+
+
+def test_advance_without_any_reported_row_keeps_cursors(spark, sf001, scratch):
+    rows = jobs.advance_cursor(spark, sf001, run_date="1990-01-01", out_root=scratch).collect()
+    assert rows and all(r["new_cursor"] == r["old_cursor"] and not r["moved"] for r in rows)

@@ -64,6 +64,7 @@ def test_csv_sink_round_trip(spark, scratch):
         (" C-1 ", D(2024, 1, 8), "Byggesag", "Vej 1, 8000 By", 'Titel med "citat"'),
         ("C-2", D(2024, 1, 9), "Type\tmed tab", "", "Linje 1\nLinje 2"),
         (None, D(2024, 1, 10), "Aktindsigt", "  to  mellemrum ", "å og æ, ø"),
+        ("C-4", D(2024, 1, 11), "\x00", "", None),
     ]
     df = spark.createDataFrame(rows, REPORT)
     path = report_sink(df, scratch, D(2024, 1, 8), D(2024, 1, 14))
@@ -77,7 +78,7 @@ def test_csv_sink_round_trip(spark, scratch):
     report_sink(df.limit(1), scratch, D(2024, 1, 8), D(2024, 1, 14))
     report_sink(df, scratch, D(2024, 1, 15), D(2024, 1, 21))
     assert read_published(spark, path).count() == 1
-    assert read_published(spark, f"{scratch}/2024-01-15_2024-01-21").count() == 3
+    assert read_published(spark, f"{scratch}/2024-01-15_2024-01-21").count() == 4
 
 
 def test_window_predicates_cover_once():
