@@ -109,6 +109,44 @@ def cursor_audit(cursors: DataFrame) -> DataFrame:
     )
 
 
+def feed_coverage_gaps(cursors: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """Weekly runs that left no usable cursor, with the window each should have reported.
+
+    A feed covers a week (Monday to Monday) when it wrote a readable cursor in it. Listed are
+    the uncovered weeks after a feed's first covered one and before ``run_date``, a Monday;
+    cursors written from that day on are ignored. date_from is the cursor the missed run
+    would have found (null if unreadable), date_to the Sunday before it, and resumed_run the
+    Monday of the feed's next covered week, null while the gap is open.
+    """
+    end = F.lit(as_date(run_date))
+    latest = F.max(F.struct("set_at", "readable", "cursor_date")).alias("latest")
+    written = (
+        with_readable(cursors)
+        .where(F.col("set_at") < end.cast("timestamp_ntz"))
+        .groupBy("feed", F.trunc(F.col("set_at").cast("date"), "week").alias("missed_run"))
+        .agg(latest, F.bool_or("readable").alias("covered"))
+    )
+    weeks = written.where("covered").groupBy("feed").agg(F.min("missed_run").alias("first")).select(
+        "feed", F.explode(F.sequence("first", F.date_sub(end, 7), F.expr("INTERVAL 7 DAYS"))).alias("missed_run")
+    )
+    by_week = Window.partitionBy("feed").orderBy("missed_run")
+    before = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_week.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        weeks.join(written, ["feed", "missed_run"], "left")
+        .select(
+            "feed",
+            "missed_run",
+            F.last("latest", ignorenulls=True).over(before)["cursor_date"].alias("date_from"),
+            F.date_sub("missed_run", 1).alias("date_to"),
+            F.first(F.when(F.col("covered"), F.col("missed_run")), ignorenulls=True).over(after).alias("resumed_run"),
+            "covered",
+        )
+        .where(~F.coalesce("covered", F.lit(False)))
+        .drop("covered")
+    )
+
+
 def upsert_cursors(current: DataFrame, moved: DataFrame, run_at: dt.datetime) -> DataFrame:
     """Merge moved feeds (feed, new_cursor) into a one-row-per-feed cursor table.
 

@@ -374,6 +374,11 @@ def cursor_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cursor_audit(load_cursors(spark, tables_dir))
 
 
+def feed_coverage_gaps(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN) -> DataFrame:
+    """Weekly runs per feed that left no usable cursor, so that catch-up runs can be scheduled."""
+    return C.feed_coverage_gaps(load_cursors(spark, tables_dir), run_date)
+
+
 def since_cursor(spark: SparkSession, tables_dir: str, feed: str = DEFAULT_FEED, run_date=DEFAULT_RUN) -> DataFrame:
     """Case rows a feed's next run must consider: cursor date through the last Sunday."""
     return C.since_cursor(_cases(spark, tables_dir), load_cursors(spark, tables_dir), feed, run_date)
