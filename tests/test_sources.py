@@ -37,6 +37,20 @@ def test_schema_check_names_table_and_column(spark, sf0001, scratch):
     assert extra.columns == cases.columns and extra.count() == cases.count()
 
 
+@pytest.mark.parametrize("good_first", [True, False])
+def test_every_file_of_a_folder_is_checked(spark, sf0001, scratch, good_first):
+    cases = spark.read.parquet(f"{sf0001}/cases.parquet")
+    retyped = cases.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    for n, (bad, problem) in enumerate(((cases.drop("title"), "title is missing"), (retyped, "loaded_at has type timestamp,"))):
+        folder = f"{scratch}/mixed{n}"
+        for part in (cases, bad) if good_first else (bad, cases):
+            part.coalesce(1).write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch, match=f"table cases: column {problem}"):
+            read_table(spark, folder, "cases")
+    cases.repartition(3).write.parquet(f"{scratch}/good parts")
+    assert read_table(spark, f"{scratch}/good parts", "cases").count() == cases.count()
+
+
 def test_table_scan_keeps_rows(spark, sf0001):
     for name in ("cases", "case_info", "case_fields", "report_cursors"):
         raw = spark.read.parquet(f"{sf0001}/{name}.parquet")
