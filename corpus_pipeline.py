@@ -26,7 +26,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies (five words, 0.8)."""
+    """Keeps the document with the smallest id of each group of near copies (five words, 0.8).
+
+    Rows that repeat an id are one document: they stay or go together.
+    """
     groups = similar_groups(docs, shingle=5, percent=80)
     copies = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
