@@ -64,12 +64,12 @@ def similar_groups(
     links = sets.join(first, ["size", "d1", "d2"]).select(F.col("id").alias("a"), F.col("same").alias("b"))
     links = stored(links.where("a <> b").distinct())
 
-    entries = _without_equal_lists(stored(_index(known, shingle, percent)))
-    entries = stored(entries.join(sets.where("size > 0").select("id", "bits").dropDuplicates(["id"]), "id"))
+    entries = stored(_without_equal_lists(stored(_index(known, shingle, percent))))
+    patterns = sets.where("size > 0").select("id", "bits").dropDuplicates(["id"])
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")
     tested, groups, tries = nothing, None, 1
     while True:
-        found = stored(_proposals(entries, groups, tested, percent, tries))
+        found = stored(_proposals(entries, patterns, groups, tested, percent, tries))
         proposed = stored(found.select("a", "b").distinct())
         # A list without a possible pair now has none later.
         entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 64
@@ -124,12 +124,12 @@ def _digests(batches: Batches, shingle: int) -> Batches:
 
 
 def _parities(tokens: np.ndarray) -> bytes:
-    """Two to four bits for every shingle: whether an odd number of them fell on each.
+    """One to two bits for every shingle: whether an odd number of them fell on each.
 
     The width is a power of two, and the bit comes from the hash's lowest bits, so the halves
     of a wider pattern xor-ed together are the next narrower pattern of the same set.
     """
-    width = max(64, 2 << max(0, len(tokens) - 1).bit_length())
+    width = max(64, 1 << max(0, len(tokens) - 1).bit_length())
     odd = np.bincount((tokens & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -256,8 +256,13 @@ def _without_equal_lists(entries: DataFrame) -> DataFrame:
     return entries.join(first.select("kept.token"), "token", "left_semi")
 
 
-def _proposals(entries: DataFrame, groups: DataFrame | None, tested: DataFrame, percent: int, tries: int) -> DataFrame:
-    """Untested pairs (a < b) of different groups that may be similar, up to ``tries`` for each set and group."""
+def _proposals(
+    entries: DataFrame, patterns: DataFrame, groups: DataFrame | None, tested: DataFrame, percent: int, tries: int
+) -> DataFrame:
+    """Untested pairs (a < b) of different groups that may be similar, up to ``tries`` for each set and group.
+
+    The wide bit patterns join only the entries of opened blocks.
+    """
     if groups is None:
         entries = entries.withColumn("grp", F.col("id"))
     else:
@@ -280,6 +285,7 @@ def _proposals(entries: DataFrame, groups: DataFrame | None, tested: DataFrame,
     return (
         sides.join(entries, ["token", "block"])
         .join(failed, "id", "left")
+        .join(patterns, "id")
         .select("token", "x", "y", "block", "position", "size", "id", "grp", "bits", "failed")
         .repartition("token", "x", "y")
         .sortWithinPartitions("token", "x", "y", "block", "position", "size", "id")
