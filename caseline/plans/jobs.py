@@ -18,6 +18,7 @@ from caseline.functions import dates as D
 from caseline.functions import text as X
 from caseline.operators import cursors as C
 from caseline.operators import joins as J
+from caseline.operators import outcomes as O
 from caseline.operators import profiles as P
 from caseline.operators import quality as Q
 from caseline.operators import report as R
@@ -269,6 +270,18 @@ def reporting_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.reporting_run_dates(_cases(spark, tables_dir))
 
 
+def case_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case, the first weekly report that lists it, or what keeps it out of all of them."""
+    t = load_case_tables(spark, tables_dir)
+    return O.case_outcomes(t.cases, t.info, t.fields)
+
+
+def detail_changes(spark: SparkSession, tables_dir: str, before=dt.datetime(2024, 1, 15, 6),
+                   after=dt.datetime(2024, 12, 31)) -> DataFrame:
+    """Per case, the detail rows that differ between its deliveries at two moments."""
+    return O.detail_changes(read_declared(spark, tables_dir, "detail_deliveries"), before, after)
+
+
 # Profiles and data checks ---------------------------------------------------------------
 
 

@@ -43,11 +43,14 @@ REPORT_CURSORS = T.StructType(
     ]
 )
 
+DETAIL_DELIVERIES = T.StructType([*CASE_INFO.fields, T.StructField("loaded_at", T.TimestampNTZType())])
+
 TABLES: dict[str, T.StructType] = {
     "cases": CASES,
     "case_info": CASE_INFO,
     "case_fields": CASE_FIELDS,
     "report_cursors": REPORT_CURSORS,
+    "detail_deliveries": DETAIL_DELIVERIES,
 }
 
 # The published report: column names, and the headers the spreadsheet and CSV carry.
