@@ -2,10 +2,12 @@
 
 Vectors are rotated by one random orthogonal matrix, so that any first few dimensions hold
 a fair share of a distance, and dealt to lists around centroids. A query scans the lists
-nearest to it, one block of dimensions after another over all candidates of a list. After each
-block a test asks whether the distance so far, scaled to all dimensions, could still belong to
-a vector nearer than the best found; candidates that fail it are abandoned. Distances of the
-survivors are then computed exactly, on the original vectors.
+nearest to it, as many as hold the wanted share of true neighbours; that number is measured on
+a few queries that are compared with the whole table. A list is scanned one block of dimensions
+after another over all its candidates. After each block a test asks whether the distance so
+far, scaled to all dimensions, could still belong to a vector nearer than the best found;
+candidates that fail it are abandoned. Distances of the survivors are then computed exactly, on
+the original vectors.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseline.llm.sketches import Batches
+from caseline.llm.sketches import Batches, merged_sketch
 from caseline.session import checkpointed
 
 
@@ -65,16 +67,50 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1)
 
 
+def lists_to_scan(dealt: DataFrame, queries: DataFrame, index: ListIndex, k: int, recall: float, trial: int = 256) -> int:
+    """How many of the lists nearest to a query hold ``recall`` of its ``k`` true neighbours, on average.
+
+    Measured on at most ``trial`` queries, chosen by a hash of their id: each is compared with
+    every row of ``dealt`` (id, vector, list).
+    """
+    asked = queries.orderBy(F.xxhash64("id"), "id").limit(trial).collect()
+    if not asked:
+        return 0
+    ids, points = np.array([r.id for r in asked]), np.array([r.vector for r in asked])
+    kind = np.dtype([("distance", np.float64), ("list", np.int32)])
+
+    def empty() -> np.ndarray:
+        return np.full(len(ids) * k, np.array((math.inf, -1), kind))
+
+    def nearer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both = np.concatenate([a.reshape(len(ids), -1), b.reshape(len(ids), -1)], 1)
+        return np.take_along_axis(both, both["distance"].argpartition(k - 1, 1)[:, :k], 1).ravel()
+
+    def compare(found: np.ndarray, batch: pa.RecordBatch) -> None:
+        if batch.num_rows:
+            rows = np.empty((len(ids), batch.num_rows), kind)
+            rows["distance"] = _squares(points, np.array(batch.column(1).to_pylist()))
+            rows["distance"][ids[:, None] == batch.column(0).to_numpy()] = math.inf
+            rows["list"] = batch.column(2).to_numpy()
+            found[:] = nearer(found, rows)
+
+    found = merged_sketch(dealt, empty, compare, nearer).reshape(len(ids), k)
+    place = _squares(points @ index.rotation, index.centroids).argsort(1, kind="stable").argsort(1)
+    needed = np.sort(np.take_along_axis(place, np.maximum(found["list"], 0), 1)[np.isfinite(found["distance"])]) + 1
+    return int(needed[max(0, math.ceil(recall * len(needed)) - 1)]) if len(needed) else 0
+
+
 def nearest_neighbours(
     candidates: DataFrame, queries: DataFrame, k: int = 10, probes: int = 64, least_candidates: int = 2000,
-    chunk: int = 4096, certainty: float = 2.1,
+    chunk: int = 4096, certainty: float = 2.1, recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank (from 1), id, distance.
 
     Both tables have (id, vector), as ``usable_vectors`` returns them, all of one length. A row
     is no candidate for the query of its own id. Distance is Euclidean, in double precision on
     the original vectors; equal distances go to the smaller id. A query scans its nearest
-    ``probes`` lists, and more until they hold ``least_candidates`` vectors, so it gets all
+    ``probes`` lists at least, more where ``recall`` of the true neighbours takes more (see
+    ``lists_to_scan``), and more until they hold ``least_candidates`` vectors, so it gets all
     candidates where there are few. ``certainty`` sets how far a partial distance must exceed
     its share before a candidate is abandoned.
 
@@ -98,6 +134,8 @@ def nearest_neighbours(
     sizes = np.zeros(len(index.centroids), np.int64)
     for row in dealt.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
+    if probes < len(sizes):
+        probes = max(probes, lists_to_scan(dealt, queries, index, k, recall))
 
     def probe(batches: Batches) -> Batches:
         for batch in batches:
@@ -110,8 +148,8 @@ def nearest_neighbours(
             lists = [o[:n].tolist() for o, n in zip(order, count, strict=True)]
             yield pa.record_batch([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
 
-    probing = queries.mapInArrow(probe, "id long, vector array<double>, lists array<int>").select("id", "vector", F.explode("lists").alias("list"))
-    probing = checkpointed(probing)
+    probing = checkpointed(queries.mapInArrow(probe, "id long, vector array<double>, lists array<int>"))
+    probing = probing.select("id", "vector", F.explode("lists").alias("list"))
     asked = dict(probing.groupBy("list").count().collect())
     grid = F.broadcast(spark.createDataFrame(
         [(i, math.ceil(n / chunk), math.ceil(asked.get(i, 0) / chunk)) for i, n in enumerate(sizes.tolist()) if n and asked.get(i)],

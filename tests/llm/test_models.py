@@ -81,6 +81,14 @@ def test_neighbours(spark):
     assert nearest_neighbours(few.where("false"), few).count() == 0
 
 
+def test_neighbours_spread_over_many_lists(spark):
+    points = np.random.default_rng(2).normal(size=(6000, 16))
+    vectors = usable_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    got = {(r.query_id, r.id) for r in nearest_neighbours(vectors, vectors.where("id % 60 = 0"), probes=1, least_candidates=10).collect()}
+    best = {(q, int(i)) for q in range(0, 6000, 60) for i in ((points - points[q]) ** 2).sum(1).argsort()[1:11]}
+    assert len(got) == len(best) and len(got & best) >= 0.9 * len(best)
+
+
 def test_token_lengths(spark):
     ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoding = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
