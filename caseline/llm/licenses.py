@@ -42,7 +42,8 @@ NOTICE_PHRASES = {
 }
 
 TAG = "spdx license identifier"
-_TAGGED = re.compile(r"SPDX-License-Identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
+_TAGGED = re.compile(r"SPDX-License-Identifier[ \t]*:[ \t]*((?:(?!SPDX-License-Identifier)[^\r\n])*)", re.IGNORECASE | re.ASCII)
+_NEXT = re.compile(r"""[ \t"'`*]*([()]|[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?)""")
 
 FREEDOM = {
     "public-domain": 1.0, "cc0": 1.0, "unlicense": 1.0, "mit": 0.9, "isc": 0.9, "bsd": 0.9, "apache": 0.9, "cc-by": 0.9,
@@ -92,6 +93,24 @@ def parse_expression(text: str) -> list[str]:
     return out + waiting[::-1]
 
 
+def leading_expression(text: str) -> str:
+    """The longest valid license expression at the start of ``text``, whatever follows it.
+
+    Comment closers, punctuation and prose end it; quotes around identifiers do not.
+    """
+    start, at, end, depth, operand_next = None, 0, 0, 0, True
+    while found := _NEXT.match(text, at):
+        word = found[1].lower()
+        if operand_next != (word != ")" and word not in _RANK) or (word == ")" and not depth):
+            break
+        depth += (word == "(") - (word == ")")
+        operand_next = word == "(" or word in _RANK
+        start, at = found.start(1) if start is None else start, found.end()
+        if not operand_next and not depth:
+            end = at
+    return text[start:end] if end else ""
+
+
 def license_family(identifier: str) -> str:
     """``Apache-2.0`` is apache, ``GPL-3.0-or-later`` gpl; an unknown identifier stays itself, in lower case."""
     name = identifier.lower()
@@ -133,7 +152,8 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """License notices of each document.
 
     Columns: id_column, n_words, notices (phrase, label and first word of every place, words
-    counted from 0), expressions (as written behind identifier tags), labels (distinct and
+    counted from 0), expressions (as written behind identifier tags, without what follows them on
+    the line), labels (distinct and
     sorted) and score: how freely the text may be reused when all its notices hold together,
     0 if it has none. Words are runs of ASCII letters and digits and of non-ASCII characters,
     A-Z lower-cased.
@@ -164,7 +184,7 @@ def _scan(batches: Batches) -> Batches:
             for end, phrase in automaton.iter(line):
                 start = end - len(phrase) - 1
                 if phrase == TAG:
-                    expressions = [m[1].strip() for m in _TAGGED.finditer(raw)]
+                    expressions = expressions or [leading_expression(m[1]) or m[1].strip() for m in _TAGGED.finditer(raw)]
                     continue
                 if start >= at:
                     word, at = word + line.count(" ", at, start + 1), start + 1

@@ -9,7 +9,7 @@ import pytest
 
 from caseline.llm.components import connected_components
 from caseline.llm.contamination import benchmark_hits
-from caseline.llm.licenses import evaluate, license_notices, parse_expression
+from caseline.llm.licenses import evaluate, leading_expression, license_notices, parse_expression
 from caseline.llm.mixing import document_sizes, mixed_order, shared_targets, source_targets
 from caseline.llm.repeated_passages import remove_repeated_passages
 from caseline.llm.sharding import shard_by_size
@@ -169,6 +169,23 @@ def test_license_notices(spark):
     assert [r.score for r in got] == [0.4, 0.9, 0.0, 0.9, 0.9]
 
 
+@pytest.mark.parametrize(("line", "expression"), [
+    ("MIT -->", "MIT"), ("MIT-->", "MIT"), ("MIT */ int x;", "MIT"), ("MIT. See LICENSE", "MIT"), ("GPL-2.0+ */", "GPL-2.0+"),
+    ("(MIT OR Apache-2.0) AND BSD-3-Clause for all files", "(MIT OR Apache-2.0) AND BSD-3-Clause"), ("MIT)", "MIT"),
+    ("MIT OR (see the file)", "MIT"), ("MIT OR -->", "MIT"), ("`MIT`", "MIT"), ("-->", ""), ("(MIT", ""), ("", ""),
+])
+def test_expression_before_other_text(line, expression):
+    assert leading_expression(line) == expression
+
+
+def test_license_tags_before_other_text(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = [f"<!-- {tag} MIT -->", f"{tag} MIT. See LICENSE", f"{tag} MIT some words {tag} GPL-2.0-only more words", f"{tag} <MIT>", f"{tag} --> none"]
+    got = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [["mit"], ["mit"], ["gpl", "mit"], ["mit"], []]
+    assert [r.expressions for r in got[:3]] == [["MIT"], ["MIT"], ["MIT", "GPL-2.0-only"]]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
