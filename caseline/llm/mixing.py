@@ -65,12 +65,12 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float = 1.
 def mixed_order(sized: DataFrame, targets: DataFrame, block: int = 2048, seed: int = 17) -> DataFrame:
     """The training order: pieces of documents, by slot.
 
-    ``sized`` has (id, source, size), ``targets`` what ``source_targets`` returns. Columns:
-    slot, source, id, first_word, n_words. A slot holds one block of one source. Each source
+    ``sized`` has (key, id, source, size) as ``document_sizes`` returns them, ``targets`` what
+    ``source_targets`` returns. Columns: slot, source, key, id, first_word, n_words. A slot holds one block of one source. Each source
     gives its target, rounded down to whole words. The same input gives the same order.
 
     Documents of size 0 are in no piece. A null source is a source of its own. Rows that
-    repeat an id are taken as separate documents.
+    repeat an id or have none are taken as separate documents; only ``key`` tells them apart.
     """
     spark = sized.sparkSession
     plan, bounds, slots = [], [], 0
@@ -84,15 +84,16 @@ def mixed_order(sized: DataFrame, targets: DataFrame, block: int = 2048, seed: i
     sources = F.broadcast(spark.createDataFrame(
         plan, "number int, source string, source_size long, words long, blocks long, slots long, buckets int"))
 
+    own_place = F.when(F.col("id").isNull(), F.col("key"))  # null for all others, which leaves their hash as it is
     placed = sized.join(sources, sized.source.eqNullSafe(sources.source)).select(
-        "number", "id", "size", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("buckets")).alias("bucket"),
-        F.xxhash64("id", F.lit(seed + 1)).alias("place"),
+        "number", "key", "id", "size", F.pmod(F.xxhash64("id", own_place, F.lit(seed)), F.col("buckets")).alias("bucket"),
+        F.xxhash64("id", own_place, F.lit(seed + 1)).alias("place"),
     ).where("size > 0")
-    placed = with_running_total(placed, "number", "bucket", ["place", "id", "size"], "size", "start")
+    placed = with_running_total(placed, "number", "bucket", ["place", "id", "size", "key"], "size", "start")
     pieces = placed.withColumn(
         "block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})"))
     ).select(
-        "number", "block", "id", "start", F.greatest("start", F.col("block") * block).alias("a"),
+        "number", "block", "key", "id", "start", F.greatest("start", F.col("block") * block).alias("a"),
         F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block).alias("b"),
     )
 
@@ -122,16 +123,21 @@ def mixed_order(sized: DataFrame, targets: DataFrame, block: int = 2048, seed: i
     )
     return (
         turns.join(pieces, ["number", "block"])
-        .select("slot", "source", "id", (F.col("a") - F.col("start")).alias("first_word"),
+        .select("slot", "source", "key", "id", (F.col("a") - F.col("start")).alias("first_word"),
                 (F.least("b", "until") - F.col("a")).alias("n_words"))
         .where("n_words > 0")
     )
 
 
-def document_sizes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """(id, source, size) of each document; size counts words between ASCII white space, null texts have none."""
+def document_sizes(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", key_column: str | None = None
+) -> DataFrame:
+    """(key, id, source, size) of each document; size counts words between ASCII white space, null texts have none.
+
+    ``key`` is different for every row: that of ``key_column``, or a new number.
+    """
     words = F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+"))
     return checkpointed(docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
+        (F.col(key_column) if key_column else F.monotonically_increasing_id()).alias("key"), F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
         F.coalesce(words, F.lit(0)).cast("long").alias("size"),
     ))

@@ -16,7 +16,7 @@ from caseline.llm.mixing import document_sizes, mixed_order, source_targets
 from caseline.llm.queries import is_contaminated
 from caseline.llm.sharding import shard_by_size
 from caseline.llm.similar_documents import similar_groups
-from caseline.session import work_folder
+from caseline.session import stored, work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,15 +44,17 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or leaves out documents as the mix of sources takes them.
 
-    Documents that the mix cuts, at most a few of each source, are rounded to whole ones.
+    Documents that the mix cuts, at most a few of each source, are rounded to whole ones. Rows
+    are stored with a key of their own, so those that repeat an id or have none count one by one.
     """
-    sized = document_sizes(docs)
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("doc")))
+    sized = document_sizes(keyed, "doc.doc_id", "doc.text", "doc.source", "key")
     pieces = mixed_order(sized, source_targets(sized, weights=(5, 2, 1)))
-    taken = pieces.groupBy("id").agg(F.sum("n_words").alias("taken"))
-    times = sized.join(taken, "id").select(
-        F.col("id").alias("doc_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    taken = pieces.groupBy("key").agg(F.sum("n_words").alias("taken"))
+    times = sized.join(taken, "key").select(
+        "key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy")
-    return docs.join(times.where("times > 0"), "doc_id").select(*docs.columns, copies).select(*docs.columns)
+    return keyed.join(times.where("times > 0"), "key").select("doc", copies).select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

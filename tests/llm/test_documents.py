@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -11,9 +11,11 @@ from caseline.llm.components import connected_components
 from caseline.llm.contamination import benchmark_hits
 from caseline.llm.licenses import evaluate, leading_expression, license_notices, parse_expression
 from caseline.llm.mixing import document_sizes, mixed_order, shared_targets, source_targets
+from caseline.llm.queries import mixed_words
 from caseline.llm.repeated_passages import remove_repeated_passages
 from caseline.llm.sharding import shard_by_size
 from caseline.llm.similar_documents import similar_groups
+from corpus_pipeline import mixed_sources
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, items string, _key int"
@@ -139,6 +141,18 @@ def test_mix_takes_its_targets_and_is_repeatable(docs):
     assert sum(early) / (100 * 64) == pytest.approx(share["a"] / sum(share.values()), abs=0.06)
 
 
+def test_mix_takes_rows_that_repeat_an_id_or_have_none(spark, scratch):
+    ids = [1, 1, None, None, 2]
+    odd = spark.createDataFrame([(x, f"only row {i}", "a") for i, x in enumerate(ids)], "doc_id long, text string, source string")
+    # One source gives 1.5 times its words: every row once at least, none more than twice.
+    odd.write.parquet(f"{scratch}/documents.parquet")
+    taken = [(r.doc_id, r.taken) for r in mixed_words(spark, scratch).collect()]
+    assert sorted(map(str, (i for i, _ in taken))) == sorted(map(str, ids))
+    assert all(3 <= n <= 6 for _, n in taken) and sum(n for _, n in taken) == 22
+    times = Counter(r.text for r in mixed_sources(spark, odd, scratch).collect())
+    assert len(times) == 5 and max(times.values()) <= 2
+
+
 def test_shards_are_even_and_numbered(spark, docs):
     many = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'copy' ELSE concat('text ', id) END AS text", "1 AS slot")
     got = shard_by_size(many, F.xxhash64("text"), F.octet_length("text") + 1, shards=8).collect()
