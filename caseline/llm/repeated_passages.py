@@ -42,11 +42,13 @@ def remove_repeated_passages(
 
     Null and empty texts have no words and give an empty kept_text. Texts below ``length``
     words have no window and stay whole. A row without an id is neither compared nor cut.
-    Rows that repeat an id count as the same document, so they don't remove each other.
+    Rows that repeat an id count as the same document, so they don't remove each other; each is
+    cut by its own text, which a digest tells apart.
     ``sketch_bits`` sets the sketch's size (2 ** (sketch_bits + 1) bytes in each task): a
     larger one lets fewer unrepeated windows through to the second pass.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
     known = texts.where("id IS NOT NULL")
     sketch = CountMin(sketch_bits)
 
@@ -59,18 +61,18 @@ def remove_repeated_passages(
                 _, once = np.unique(mix(anchor + mix(doc)), return_index=True)
                 sketch.add(counts, anchor[once])
 
-    counts = docs.sparkSession.sparkContext.broadcast(merged_sketch(known, sketch.empty, count, saturating_sum))
+    counts = docs.sparkSession.sparkContext.broadcast(merged_sketch(known.select("id", "text"), sketch.empty, count, saturating_sum))
 
     def passages(batches: Batches) -> Batches:
         for batch in batches:
             yield from _open_and_settled(batch, length, lambda keys: sketch.estimate(counts.value, keys))
 
     repeated = (
-        known.mapInArrow(passages, "anchor long, id long, start int, n int, keys binary")
+        known.mapInArrow(passages, "anchor long, id long, start int, n int, keys binary, digest long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id")
-        .mapInArrow(_later_occurrences, "id long, start int, n int")
-        .groupBy("id")
+        .mapInArrow(_later_occurrences, "id long, digest long, start int, n int")
+        .groupBy("id", "digest")
         .agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     )
 
@@ -79,7 +81,7 @@ def remove_repeated_passages(
             yield _without_runs(batch, length)
 
     return (
-        texts.join(repeated, "id", "left")
+        texts.join(repeated, ["id", "digest"], "left")
         .select("id", F.col("text").cast("binary").alias("text"), "runs.start", "runs.n")
         .mapInArrow(cut, f"`{id_column}` long, n_words long, n_removed long, kept_text string")
     )
@@ -110,7 +112,7 @@ def _open_and_settled(batch: pa.RecordBatch, length: int, estimate) -> Iterator[
     A run that also stands in a smaller document of this batch is settled: it has no keys.
     Of the others, ``keys`` has the window hashes.
     """
-    ids = batch.column(0).to_numpy()
+    ids, digests = batch.column(0).to_numpy(), batch.column(2).to_numpy()
     parts = []
     for words in words_of(batch.column(1), PLAIN):
         start, key, anchor = _windows(words, length)
@@ -124,10 +126,10 @@ def _open_and_settled(batch: pa.RecordBatch, length: int, estimate) -> Iterator[
         first = np.flatnonzero(opens)
         size = np.diff(np.append(first, len(start)))
         parts.append((anchor[first], ids[words.row + text[first]], start[first] - words.first[text[first]], size,
-                      run_hashes(key, first, first + size), key))
+                      run_hashes(key, first, first + size), digests[words.row + text[first]], key))
     if not parts:
         return
-    anchor, doc, start, size, content, key = map(np.concatenate, zip(*parts, strict=True))
+    anchor, doc, start, size, content, digest, key = map(np.concatenate, zip(*parts, strict=True))
     if not len(anchor):
         return
     order = np.lexsort((doc, content, anchor))
@@ -138,22 +140,24 @@ def _open_and_settled(batch: pa.RecordBatch, length: int, estimate) -> Iterator[
     settled[order] = doc[order] > least
     raw, ends = key.tobytes(), np.cumsum(size) * 8
     keys = [raw[e - 8 * n : e] for e, n in zip(ends[~settled].tolist(), size[~settled].tolist(), strict=True)]
-    yield from _passages(anchor[~settled], doc[~settled], start[~settled], size[~settled], keys)
-    doc, start, size = doc[settled], start[settled], size[settled]
+    yield from _passages(anchor[~settled], doc[~settled], digest[~settled], start[~settled], size[~settled], keys)
+    doc, digest, start, size = doc[settled], digest[settled], start[settled], size[settled]
     if len(doc):
-        follows = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + size[:-1])
+        follows = (doc[1:] == doc[:-1]) & (digest[1:] == digest[:-1]) & (start[1:] == start[:-1] + size[:-1])
         first = np.flatnonzero(np.r_[True, ~follows])
-        doc, start, size = doc[first], start[first], np.add.reduceat(size, first)
-        yield from _passages(mix(doc.astype(np.uint64) + start.astype(np.uint64)), doc, start, size, [None] * len(doc))
+        doc, digest, start, size = doc[first], digest[first], start[first], np.add.reduceat(size, first)
+        yield from _passages(mix(doc.astype(np.uint64) + start.astype(np.uint64)), doc, digest, start, size, [None] * len(doc))
 
 
-def _passages(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, keys: list) -> Iterator[pa.RecordBatch]:
+def _passages(
+    anchor: np.ndarray, doc: np.ndarray, digest: np.ndarray, start: np.ndarray, n: np.ndarray, keys: list
+) -> Iterator[pa.RecordBatch]:
     for a in range(0, len(keys), 20_000):
         b = a + 20_000
         yield pa.record_batch(
             [pa.array(anchor[a:b].view(np.int64)), pa.array(doc[a:b]), pa.array(start[a:b].astype(np.int32)),
-             pa.array(n[a:b].astype(np.int32)), pa.array(keys[a:b], pa.binary())],
-            ["anchor", "id", "start", "n", "keys"],
+             pa.array(n[a:b].astype(np.int32)), pa.array(keys[a:b], pa.binary()), pa.array(digest[a:b])],
+            ["anchor", "id", "start", "n", "keys", "digest"],
         )
 
 
@@ -163,11 +167,11 @@ def _later_occurrences(batches: Batches) -> Batches:
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, docs, starts, sizes = (batch.column(i).to_numpy() for i in range(4))
+        anchors, docs, starts, sizes, digests = (batch.column(i).to_numpy() for i in (0, 1, 2, 3, 5))
         is_open = batch.column(4).is_valid().to_numpy(zero_copy_only=False)
         if not is_open.all():
-            yield _runs(docs[~is_open], starts[~is_open], sizes[~is_open])
-        anchors, docs, starts, sizes = anchors[is_open], docs[is_open], starts[is_open], sizes[is_open]
+            yield _runs(docs[~is_open], digests[~is_open], starts[~is_open], sizes[~is_open])
+        anchors, docs, starts, sizes, digests = (x[is_open] for x in (anchors, docs, starts, sizes, digests))
         if not len(anchors):
             continue
         key = np.frombuffer(b"".join(batch.column(4).drop_null().to_pylist()), np.uint64)
@@ -191,12 +195,12 @@ def _later_occurrences(batches: Batches) -> Batches:
             opens = np.ones(len(hit), bool)
             opens[1:] = (np.diff(hit) != 1) | (row[hit][1:] != row[hit][:-1])
             first = np.flatnonzero(opens)
-            yield _runs(docs[row[hit[first]]], at[hit[first]], np.diff(np.append(first, len(hit))))
+            yield _runs(docs[row[hit[first]]], digests[row[hit[first]]], at[hit[first]], np.diff(np.append(first, len(hit))))
 
 
-def _runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _runs(doc: np.ndarray, digest: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
-        [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["id", "start", "n"]
+        [pa.array(doc), pa.array(digest), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["id", "digest", "start", "n"]
     )
 
 

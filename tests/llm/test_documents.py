@@ -216,3 +216,11 @@ def test_repeated_and_missing_ids(spark):
     assert [g for g in groups if g[0] is not None] == [(1, 78, 1), (1, 78, 1), (2, 78, 1)] and len(groups) == 5
     kept = sorted(((r.doc_id, r.n_removed) for r in remove_repeated_passages(odd).collect()), key=str)
     assert kept == [(1, 0), (1, 0), (2, 80), (None, 0), (None, 0)]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_passages_of_texts_that_share_an_id(spark, parts):
+    text, other = " ".join(sentence(4, 80)), " ".join(sentence(5, 90))
+    rows = [(1, text), (2, text), (2, other), (2, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(1, 80, 0), (2, 1, 0), (2, 80, 80), (2, 90, 0)]
