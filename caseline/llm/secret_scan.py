@@ -161,10 +161,11 @@ def _total(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def train_tags(docs: DataFrame, id_column: str, text_column: str, sample: int = 20_000, sequences: int = 2000, length: int = 32) -> TagModel | None:
-    """A model from about ``sample`` documents, chosen by a hash of their id; None if they hold no secret.
+    """A model of what the patterns find; None if no document holds a secret.
 
-    Lines are cut to sequences of ``length`` tokens. At most ``sequences`` with a secret and
-    as many without reach the driver, where the model is fitted.
+    Lines are cut to sequences of ``length`` tokens. Those with a secret are drawn from all
+    documents, however rare they are; those without from about ``sample`` documents, chosen by a
+    hash of their id. At most ``sequences`` of each reach the driver, where the model is fitted.
     """
     n = max(1, docs.count())
     part = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(min(1.0, sample / n) * (1 << 30))
@@ -194,9 +195,12 @@ def train_tags(docs: DataFrame, id_column: str, text_column: str, sample: int =
                      pa.array([tags[starts[i] : stops[i]].tobytes() for i in chosen], pa.binary())],
                     ["secret", "features", "tags"])
 
-    pieces = docs.where(part).select(F.col(text_column)).mapInArrow(cut, "secret boolean, features binary, tags binary")
+    def cut_matching(batches: Batches) -> Batches:
+        return cut(b.filter(pa.array([bool(pattern_matches(x.as_py() or "")) for x in b.column(0)], pa.bool_())) for b in batches)
+
     rows = []
-    for side in (F.col("secret"), ~F.col("secret")):
+    for source, cutter, side in ((docs, cut_matching, F.col("secret")), (docs.where(part), cut, ~F.col("secret"))):
+        pieces = source.select(F.col(text_column)).mapInArrow(cutter, "secret boolean, features binary, tags binary")
         rows += pieces.where(side).orderBy(F.xxhash64("features"), "features", "tags").limit(sequences).collect()
     if not any(r.secret for r in rows):
         return None

@@ -58,6 +58,13 @@ def test_secrets(spark):
     assert find_secrets(docs, None).count() == docs.count()
 
 
+def test_rare_secrets_train_a_model(spark):
+    rows = [*enumerate(texts("en", 400, 4)), (400, "the token = " + "0a1b2c3d" * 5)]  # a made-up secret
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert train_tags(docs, "doc_id", "text", sample=20) is not None
+    assert train_tags(docs.where("doc_id < 400"), "doc_id", "text", sample=20) is None
+
+
 def test_neighbours(spark):
     random_ = np.random.default_rng(1)
     points = np.repeat(random_.normal(size=(100, 24)), 15, 0) + random_.normal(size=(1500, 24)) * 0.2
