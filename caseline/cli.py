@@ -1,7 +1,7 @@
 """Command line for the jobs: ``python -m caseline JOB --tables DIR [--set name=value ...]``.
 
 Runs one job of ``caseline.plans.jobs`` on the extracts in DIR and either writes its
-result as Parquet (``--out PATH``) or prints the first rows. Parameters are passed as
+result as Parquet (``--out PATH``) or prints the first rows and how many more there are. Parameters are passed as
 ``name=value`` text (dates as yyyy-MM-dd, times as yyyy-MM-dd HH:mm); the jobs read them
 as such. Under spark-submit the session comes from the submit settings; otherwise a local
 one is started.
@@ -15,6 +15,8 @@ import inspect
 from caseline.plans import jobs
 from caseline.session import build_session
 
+SHOWN = 20
+
 
 def job_names() -> list[str]:
     return sorted(
@@ -42,7 +44,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(20, truncate=False)
+        result = result.persist()
+        more = result.count() - SHOWN
+        result.show(SHOWN, truncate=False)
+        if more > 0:
+            print(f"{more} more rows not shown; --out writes all of them")
 
 
 if __name__ == "__main__":
