@@ -20,6 +20,7 @@ from caseline.llm.repeated_passages import remove_repeated_passages
 from caseline.llm.secret_scan import PATTERNS, find_secrets, train_tags
 from caseline.llm.sharding import shard_by_size
 from caseline.llm.similar_documents import similar_groups
+from caseline.llm.subword_tokens import read_vocabulary, with_decoded_text, with_token_ids
 from caseline.llm.token_counts import token_lengths
 from caseline.session import checkpointed
 
@@ -126,3 +127,16 @@ def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that are left once 50-word passages of earlier documents are taken out."""
     kept = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests.
+
+    ``tokenizers`` is the folder with the definition file, by default what the environment
+    variable TOKENIZER_DIR names.
+    """
+    vocabulary = read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = with_token_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    return with_decoded_text(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -128,3 +128,26 @@ def words_of(column: pa.Array, values: np.ndarray, size: int = SLICE_BYTES) -> I
         closes[cuts - 1] = inside[1:-1][cuts - 1]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         yield Words(row, data, offsets, np.searchsorted(start, offsets), start, end, run_hashes(each, start, end))
+
+
+def word_strings(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of a slice of texts as an Arrow array, to be compared exactly, and each text's first word.
+
+    ``letters`` gives what each byte becomes in a word; -1 separates words.
+    """
+    each = letters[data]
+    inside = each >= 0
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    cuts = offsets[:-1][offsets[:-1] < len(data)]
+    opens[cuts] = inside[cuts]
+    start = np.flatnonzero(opens)
+    ends = np.append(np.cumsum(inside)[start] - 1, np.count_nonzero(inside))
+    words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(each[inside].astype(np.uint8))])
+    return words, np.searchsorted(start, offsets)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
