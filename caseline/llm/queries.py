@@ -22,6 +22,7 @@ from caseline.llm.sharding import shard_by_size
 from caseline.llm.similar_documents import similar_groups
 from caseline.llm.subword_tokens import read_vocabulary, with_decoded_text, with_token_ids
 from caseline.llm.token_counts import token_lengths
+from caseline.llm.whitening import fit_whitening, rounded_vectors, whitened
 from caseline.session import checkpointed
 
 
@@ -140,3 +141,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     return with_decoded_text(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions of largest variance, each scaled to variance one."""
+    rounded = rounded_vectors(_table(spark, tables_dir, "embeddings"))
+    model = fit_whitening(rounded, components=4)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitened(rounded, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
