@@ -16,6 +16,7 @@ from caseline.llm.language import fit_languages, identify_languages
 from caseline.llm.licenses import BASE_PHRASES, license_notices
 from caseline.llm.mixing import document_sizes, mixed_order, source_targets
 from caseline.llm.nearest import nearest_neighbours, usable_vectors
+from caseline.llm.ranked_search import build_index, search
 from caseline.llm.repeated_passages import remove_repeated_passages
 from caseline.llm.secret_scan import PATTERNS, find_secrets, train_tags
 from caseline.llm.sharding import shard_by_size
@@ -152,3 +153,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
         F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best by its words."""
+    found = search(build_index(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "benchmark"), k=50)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
