@@ -132,23 +132,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     ``docs`` with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("language", "similarity", "rejected").withColumn("_letter", has_letter(text_column))
+    kept = docs.drop("language", "similarity", "rejected")
     position = kept.columns.index(text_column)
-    out = kept.withColumns({"language": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double")})
+    out = kept.withColumns({"language": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double"), "rejected": has_letter(text_column)})
+    schema = out.schema
 
     def predict(batches: Batches) -> Batches:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:
-            letter = batch.column(batch.num_columns - 3).to_numpy(zero_copy_only=False)
-            nearest, cosine = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
+            # Texts return in small slices, which bounds what each task holds of them.
             for row, counts in ngram_counts(batch.column(position)):
+                part = batch.slice(row, len(counts))
+                letter = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False)
+                nearest, cosine = np.full(len(counts), -1), np.zeros(len(counts))
                 if known.languages:
                     near = known.vectors(counts) @ known.centroids.T
-                    nearest[row : row + len(near)], cosine[row : row + len(near)] = near.argmax(1), near.max(1)
-            nearest[~letter], cosine[~letter] = -1, 0
-            yield pa.record_batch(
-                [*batch.columns[:-2], pa.array(names[nearest], pa.string()), pa.array(np.clip(cosine, 0, 1))], batch.schema.names)
+                    nearest, cosine = np.where(letter, near.argmax(1), -1), np.where(letter, near.max(1), 0)
+                cosine = np.clip(cosine.astype(float), 0, 1)
+                rejected = ~letter | (cosine < known.least)
+                yield pa.record_batch([*part.columns[:-1], pa.array(names[nearest], pa.string()), pa.array(cosine), pa.array(rejected)], schema.names)
 
-    return out.mapInArrow(predict, out.schema).withColumn(
-        "rejected", ~F.col("_letter") | (F.col("similarity") < model.least)).drop("_letter")
+    return kept.withColumn("rejected", has_letter(text_column)).mapInArrow(predict, schema)

@@ -21,6 +21,7 @@ from caseline.llm.repeated_passages import remove_repeated_passages
 from caseline.llm.secret_scan import PATTERNS, find_secrets, train_tags
 from caseline.llm.sharding import shard_by_size
 from caseline.llm.similar_documents import similar_groups
+from caseline.llm.sketches import bound_batches
 from caseline.llm.subword_tokens import read_vocabulary, with_decoded_text, with_token_ids
 from caseline.llm.token_counts import token_lengths
 from caseline.llm.whitening import fit_whitening, rounded_vectors, whitened
@@ -28,6 +29,7 @@ from caseline.session import checkpointed
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

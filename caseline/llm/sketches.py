@@ -12,11 +12,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def bound_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """Limits the size of the batches in which this session hands rows to Python.
+
+    Both sides of the exchange hold a few batches for each running task. A batch of long texts
+    would otherwise grow to Spark's own limit of 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
+
+
 def merged_sketch(
     df: DataFrame,
     empty: Callable[[], np.ndarray],
