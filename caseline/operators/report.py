@@ -72,11 +72,21 @@ def distinct_rows(df: DataFrame, case_sensitive: bool = False, by: tuple[str, ..
     (a run date, a feed). The aggregate is partial on the map side, so repeated rows are
     collapsed before the shuffle.
     """
+    return distinct_rows_at(df, {"_least": F.lit(True)}, by, case_sensitive).select(*by, "_least.*")
+
+
+def distinct_rows_at(df: DataFrame, moments: dict[str, Column], by: tuple[str, ...] = (), case_sensitive: bool = False) -> DataFrame:
+    """``distinct_rows`` for several sets of rows in one aggregate, such as a report at several moments.
+
+    ``moments`` names each set and says which rows belong to it. Every group of equal rows gives
+    one row: the columns of ``by``, and for each set the group's least row as a struct, null if
+    the set has none of its rows.
+    """
     keys = [F.col(c) for c in by] + [F.col("case_date")] + [
         match_key(c, case_sensitive).alias(f"_key_{c}") for c in TEXT_COLUMNS
     ]
-    least = F.min(F.struct(*[F.col(c) for c in REPORT_COLUMNS])).alias("_least")
-    return df.groupBy(*keys).agg(least).select(*by, "_least.*")
+    row = F.struct(*[F.col(c) for c in REPORT_COLUMNS])
+    return df.groupBy(*keys).agg(*[F.min(F.when(held, row)).alias(name) for name, held in moments.items()]).select(*by, *moments)
 
 
 def order_report(df: DataFrame) -> DataFrame:
@@ -91,6 +101,7 @@ def reportable_rows(
     case_filter: Column,
     rules: RuleSet = WEEKLY_RULES,
     case_columns: tuple[str, ...] = ("case_id", "case_number", "case_ts", "title"),
+    info_columns: tuple[str, ...] = ("case_id", "case_type", "address"),
 ) -> DataFrame:
     """Case-detail pairs that pass every rule, without multiplying by field rows.
 
@@ -102,7 +113,7 @@ def reportable_rows(
     below the aggregate, so a narrow window shuffles only its own field rows.
     """
     c = cases.where(case_filter & all_pass(case_rules(rules).values())).select(*case_columns)
-    i = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
+    i = info.where(all_pass(info_rules(rules).values())).select(*info_columns)
     flags = field_filter_flags(fields, rules).select("case_id", F.col("allowed").alias("_allowed"))
     return (
         c.join(i, "case_id", "inner")

@@ -28,6 +28,7 @@ from caseline.plans import weekly as W
 from caseline.schemas import CASES, TABLES
 from caseline.session import checkpointed, stored, work_folder
 from caseline.sources import sinks
+from caseline.sources.jdbc import window_tables
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
 from caseline.sources.tables import load_case_tables, load_cursors, table_path
 from caseline.streaming import reports as streams
@@ -518,6 +519,12 @@ def missed_by_run(spark: SparkSession, tables_dir: str, run_time: str = "06:00")
     return W.missed_by_run(load_case_tables(spark, tables_dir), run_time)
 
 
+def published_reports_replay(spark: SparkSession, tables_dir: str, run_time: str = "06:00") -> DataFrame:
+    """Every Monday's report from the cases and details delivered by its run, with rows since overtaken marked."""
+    deliveries, fields = (read_declared(spark, tables_dir, name) for name in ("detail_deliveries", "case_fields"))
+    return W.published_reports_replay(_cases(spark, tables_dir), deliveries, fields, run_time)
+
+
 def report_as_of(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=WEEK_TO,
                  as_of: dt.datetime = dt.datetime(2024, 1, 15, 6, 0)) -> DataFrame:
     """A window's report as a run at a past moment saw it."""
@@ -539,6 +546,13 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "cases") -> Dat
     return read_declared(spark, tables_dir, name).select(*TABLES[name].fieldNames())
 
 
+def database_report(spark: SparkSession, url: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO, num_partitions: int = 8,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """The report of a window straight from a database that holds the three case tables."""
+    t = window_tables(spark, url, date_from, date_to, num_partitions, properties)
+    return R.new_cases_report(t.cases, t.info, t.fields, date_from, date_to)
+
+
 def parameterized_query(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     """The report run as stored SQL with the window bound as DATE parameters."""
     return run_stored_sql(spark, load_case_tables(spark, tables_dir), date_from, date_to)

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -26,6 +26,7 @@ from caseline.functions.dates import (
 from caseline.operators.cursors import current_cursors, feed_cursor
 from caseline.operators.report import (
     distinct_rows,
+    distinct_rows_at,
     new_cases_report,
     report_columns,
     reportable_rows,
@@ -40,6 +41,8 @@ from caseline.session import checkpointed
 # Largest lookup table (rows) the jobs broadcast; larger ones join by shuffle instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+LOADED_CASE = ("case_id", "case_number", "case_ts", "title", "loaded_at")
+
 
 class CursorHistory:
     """An append-only cursor history: optional base files plus a log folder of appended rows."""
@@ -362,12 +365,17 @@ def report_revisions(
     t2: dt.datetime,
     rules: RuleSet = WEEKLY_RULES,
 ) -> DataFrame:
-    """Rows added to and removed from a window's report between load moments t1 and t2."""
-    a = report_as_of(tables, date_from, date_to, t1, rules, ordered=False)
-    b = report_as_of(tables, date_from, date_to, t2, rules, ordered=False)
-    added = b.subtract(a).select(F.lit("added").alias("change"), *REPORT_COLUMNS)
-    removed = a.subtract(b).select(F.lit("removed").alias("change"), *REPORT_COLUMNS)
-    return added.unionByName(removed)
+    """Rows added to and removed from a window's report between load moments t1 and t2.
+
+    Both reports come from one join and one aggregate.
+    """
+    early, late = (F.col("loaded_at") <= F.lit(t).cast("timestamp_ntz") for t in (t1, t2))
+    in_window = window_filter(tables.cases, date_from, date_to) & (early | late)
+    rows = reportable_rows(tables.cases, tables.info, tables.fields, in_window, rules, case_columns=LOADED_CASE)
+    groups = distinct_rows_at(rows.select("loaded_at", *report_columns()), {"removed": early, "added": late})
+    changes = F.array(*[F.struct(F.lit(c).alias("change"), F.col(c).alias("row")) for c in ("added", "removed")])
+    changed = groups.where(~F.col("removed").eqNullSafe(F.col("added"))).select(F.inline(changes))
+    return changed.where("row IS NOT NULL").select("change", "row.*")
 
 
 __all__ = [
@@ -551,16 +559,44 @@ def report_window_overlap(scheduled: DataFrame, first_run: dt.date | str) -> Dat
 def missed_by_run(tables: CaseTables, run_time: str = "06:00", rules: RuleSet = WEEKLY_RULES) -> DataFrame:
     """Per Monday run, the report rows it could not publish: they reached the extract later.
 
-    The whole-history backfill is computed twice in one plan: once from every case row,
-    and once keeping each row only if it was loaded by its own run's time (run date at
-    ``run_time``); each case row belongs to exactly one run, so that filter is per row.
-    Rows of the first that the second lacks are the ones the run missed: late arrivals,
-    and groups whose published form a late, smaller row would have replaced.
-    Columns: run_date and the five report columns.
+    Each case row belongs to exactly one run, so whether the run could see it depends on the row
+    alone. The whole-history backfill and what the runs saw come from one join and one
+    aggregate. Missed are late arrivals, and groups whose published form a late, smaller row
+    would have replaced. Columns: run_date and the five report columns.
     """
+    rows = reportable_rows(tables.cases, tables.info, tables.fields, F.col("case_ts").isNotNull(), rules, case_columns=LOADED_CASE)
+    seen = F.col("loaded_at") <= run_moment(F.col("run_date"), run_time)
+    labelled = rows.select("loaded_at", reporting_run_date("case_ts").alias("run_date"), *report_columns())
+    groups = distinct_rows_at(labelled, {"complete": F.lit(True), "published": seen}, by=("run_date",))
+    return groups.where(~F.col("complete").eqNullSafe(F.col("published"))).select("run_date", "complete.*")
+
+
+def run_moment(run_date: Column, run_time: str) -> Column:
+    """When the run of a date happens: that day at ``run_time``."""
     hours, minutes = (int(p) for p in run_time.split(":"))
-    offset = F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(0))
-    due = reporting_run_date("case_ts").cast("timestamp_ntz") + offset
-    complete = weekly_backfill(tables, rules)
-    seen = weekly_backfill(CaseTables(tables.cases.where(F.col("loaded_at") <= due), tables.info, tables.fields), rules)
-    return complete.subtract(seen).select("run_date", *REPORT_COLUMNS)
+    return run_date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(0))
+
+
+def published_reports_replay(cases: DataFrame, deliveries: DataFrame, fields: DataFrame, run_time: str = "06:00",
+                             rules: RuleSet = WEEKLY_RULES) -> DataFrame:
+    """Every Monday's report as its run saw it, and whether each row still stands.
+
+    A run sees the case rows loaded by its time, and each case's latest details delivered by then.
+    A delivery holds from its own load time until the case's next one, so case rows meet details
+    by that interval, once for all runs. A row stands if the run's report would still have it, up
+    to letter case and trailing spaces, with all case rows and the latest details.
+
+    Columns: run_date, the five report columns and stands.
+    """
+    by_time = Window.partitionBy("case_id").orderBy("loaded_at")
+    following = Window.partitionBy("case_id").orderBy("version").rangeBetween(1, 1)
+    details = deliveries.withColumn("version", F.dense_rank().over(by_time)).select(
+        "case_id", "case_type", "address", F.col("loaded_at").alias("delivered_at"), F.min("loaded_at").over(following).alias("replaced_at"))
+    rows = reportable_rows(cases, details, fields, F.col("case_ts").isNotNull(), rules, case_columns=LOADED_CASE,
+                           info_columns=("case_id", "case_type", "address", "delivered_at", "replaced_at"))
+    labelled = rows.select("loaded_at", "delivered_at", "replaced_at", reporting_run_date("case_ts").alias("run_date"), *report_columns())
+    moment = run_moment(F.col("run_date"), run_time)
+    latest = F.col("replaced_at").isNull()
+    seen = (F.greatest("loaded_at", "delivered_at") <= moment) & (latest | (F.col("replaced_at") > moment))
+    groups = distinct_rows_at(labelled.where(latest | seen), {"published": seen, "now": latest}, by=("run_date",))
+    return groups.where("published IS NOT NULL").select("run_date", "published.*", F.col("now").isNotNull().alias("stands"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseline.operators.report import new_cases_report
 from caseline.schemas import REPORT
+from caseline.plans import jobs
 from caseline.sources.jdbc import jdbc_scan, jdbc_write, window_predicates
 from caseline.sources.sinks import read_published, report_sink
 from caseline.sources.stored_sql import parameterized_query
@@ -121,3 +122,17 @@ def test_parquet_sink_keeps_types(spark, scratch):
     assert [tuple(r) for r in back.collect()] == rows
     with pytest.raises(ValueError):
         report_sink(spark.createDataFrame(rows, REPORT), scratch, D(2024, 1, 8), D(2024, 1, 14), "xlsx")
+
+
+def test_report_from_a_database(spark, sf0001):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    for name in ("cases", "case_info", "case_fields"):
+        jdbc_write(table_scan(spark, sf0001, name), url, name, DERBY, column_types="case_id VARCHAR(200)")
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for name in ("cases", "case_info", "case_fields"):
+        connection.createStatement().execute(f'CREATE INDEX {name}_by_case ON {name} ("case_id")')
+    connection.close()
+    wanted = jobs.new_cases_report(spark, sf0001).collect()
+    for ranges in (1, 3, 8):
+        assert jobs.database_report(spark, url, num_partitions=ranges, properties=DERBY).collect() == wanted
+    assert jobs.database_report(spark, url, D(2024, 2, 2), D(2024, 2, 1), properties=DERBY).count() == 0
