@@ -31,6 +31,7 @@ from caseline.sources import sinks
 from caseline.sources.jdbc import window_tables
 from caseline.sources.stored_sql import parameterized_query as run_stored_sql
 from caseline.sources.tables import load_case_tables, load_cursors, table_path
+from caseline.sources.whole import replace_folder
 from caseline.streaming import reports as streams
 from caseline.sources.tables import table_scan as read_declared
 
@@ -450,8 +451,8 @@ def cursor_upsert(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN, ru
     C.current_cursors(cursors).write.mode("overwrite").parquet(target_path)
     target = spark.read.parquet(target_path)
     moved = W.advance_cursors(spark, load_case_tables(spark, tables_dir), cursors, run_date).where("moved")
-    merged = checkpointed(C.upsert_cursors(target, moved, run_at))
-    merged.coalesce(1).write.mode("overwrite").parquet(target_path)
+    merged = C.upsert_cursors(target, moved, run_at)
+    replace_folder(spark, target_path, merged.coalesce(1).write.mode("overwrite").parquet)
     return spark.read.parquet(target_path)
 
 
@@ -570,9 +571,9 @@ def report_sink(spark: SparkSession, tables_dir: str, date_from=DEFAULT_FROM, da
 # Streaming --------------------------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, tables_dir: str, name: str, start, out_root: str | None) -> DataFrame:
+def _stream_run(spark: SparkSession, tables_dir: str, name: str, start, out_root: str | None, table: str = "cases") -> DataFrame:
     out_root = out_root or work_folder(spark, name)
-    stream = streams.table_stream(spark, table_path(tables_dir, "cases"))
+    stream = streams.table_stream(spark, table_path(tables_dir, table), name=table)
     query = start(stream, f"{out_root}/output", f"{out_root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out_root}/output")
@@ -585,6 +586,20 @@ def incremental_stream(spark: SparkSession, tables_dir: str, out_root: str | Non
                        lambda s, o, c: streams.incremental_stream(s, t.info, t.fields, o, c), out_root)
 
 
+def stream_cases_and_details(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Report rows per Monday run from streamed cases and streamed details, whichever comes first."""
+    deliveries = streams.table_stream(spark, table_path(tables_dir, "detail_deliveries"), name="detail_deliveries")
+    fields = read_declared(spark, tables_dir, "case_fields")
+    return _stream_run(spark, tables_dir, "stream_cases_and_details",
+                       lambda s, o, c: streams.stream_cases_and_details(s, deliveries, fields, o, c), out_root)
+
+
+def stream_current_details(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each case's latest delivered details, kept in a table by the streamed deliveries."""
+    return _stream_run(spark, tables_dir, "stream_current_details", streams.stream_current_details, out_root,
+                       table="detail_deliveries")
+
+
 def stream_weekly_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running distinct report row counts per Monday run from the streamed extract."""
     t = load_case_tables(spark, tables_dir)

@@ -36,6 +36,7 @@ from caseline.operators.summary import column_widths, notice_message, table_exte
 from caseline.schemas import REPORT_COLUMNS, REPORT_CURSORS, REPORT_HEADERS
 from caseline.sources.sinks import CSV_OPTIONS, report_sink
 from caseline.sources.tables import CaseTables, read_table
+from caseline.sources.whole import replace_folder
 from caseline.session import checkpointed
 
 # Largest lookup table (rows) the jobs broadcast; larger ones join by shuffle instead.
@@ -153,8 +154,8 @@ def weekly_report_run(
     if rows > 0:
         path = report_sink(staged, out_root, date_from, date_to)
         stage("report_written")
-        column_widths(staged).coalesce(1).write.mode("overwrite").parquet(f"{path}_column_widths")
-        table_extent(staged).coalesce(1).write.mode("overwrite").parquet(f"{path}_table_extent")
+        for name, table in (("column_widths", column_widths(staged)), ("table_extent", table_extent(staged))):
+            replace_folder(spark, f"{path}_{name}", table.coalesce(1).write.mode("overwrite").parquet)
         stage("side_outputs_written")
         cursor_row = spark.createDataFrame([(feed, latest.isoformat(), run_at)], REPORT_CURSORS)
         history.append(cursor_row)

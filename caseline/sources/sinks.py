@@ -3,7 +3,8 @@
 One folder per window, ``<root>/<date_from>_<date_to>/``: UTF-8 CSV with the Danish header
 line, case_date as dd-MM-yyyy, values unaltered (no trimming), standard double-quote
 quoting, null as an empty unquoted field and '' as a quoted empty field. Writing the same
-window again replaces the folder (Spark's overwrite mode); other windows are untouched.
+window again replaces the folder as a whole or, if the write fails, not at all; other windows
+are untouched.
 The write is a distributed write of the report's partitions, never a single-machine file.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseline.schemas import REPORT_COLUMNS, REPORT_HEADERS
+from caseline.sources.whole import replace_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,15 +46,12 @@ def report_sink(report: DataFrame, root: str, date_from: dt.date | str, date_to:
     """
     path = window_folder(root, date_from, date_to)
     published = report.select(*[F.col(c).alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADERS)])
-    writer = published.write.mode("overwrite")
-    if file_format == "parquet":
-        writer.parquet(path)
-        return path
-    if file_format != "csv":
+    if file_format not in ("csv", "parquet"):
         raise ValueError(f"unknown report format {file_format!r}; use csv or parquet")
-    for key, value in CSV_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    writer = published.write.mode("overwrite").format(file_format)
+    if file_format == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    replace_folder(report.sparkSession, path, writer.save)
     return path
 
 

@@ -44,7 +44,7 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
             )
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return files.getFileStatus(hadoop_path).isFile()
@@ -88,7 +88,7 @@ def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
     declared = schema if schema is not None else TABLES[name]
     found = spark.read.format(file_format).load(path).schema
     check_schema(name, found, declared)
-    if file_format == "parquet" and not _is_file(spark, path):
+    if file_format == "parquet" and not is_file(spark, path):
         check_files(spark, path, name, declared)
     return spark.read.format(file_format).schema(declared).load(path)
 

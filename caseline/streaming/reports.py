@@ -9,13 +9,14 @@ report's grouping, and the file sink's commit log makes output exactly-once acro
 restarts. Unlike the batch cursor, nothing is reported twice, and rows that arrive late
 still appear under their own run date.
 
-Limits: a case row that arrives before its detail rows is not matched (the static side is
-fixed when the query starts); restart the query to pick up new details.
+With static details, a case row that arrives before its detail rows is not matched (they are
+fixed when the query starts); restart the query to pick up new details, or read the details as a
+stream too (``stream_cases_and_details``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,30 +27,30 @@ from caseline.operators.profiles import late_rows
 from caseline.operators.report import TEXT_COLUMNS, report_columns
 from caseline.operators.summary import notice_message
 from caseline.operators.rules import WEEKLY_RULES, RuleSet, all_pass, case_rules, info_rules
-from caseline.schemas import CASES, REPORT_COLUMNS
+from caseline.schemas import CASES, DETAIL_DELIVERIES, REPORT_COLUMNS, TABLES
 from caseline.session import checkpointed
+from caseline.sources.tables import is_file
+from caseline.sources.whole import finish_replacement, replace_folder
 
 
 def case_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_bytes_per_trigger: int = 64 * 1024**3) -> DataFrame:
-    """The case extract as a stream of files, oldest first, with the declared schema.
+                max_bytes_per_trigger: int = 64 * 1024**3, name: str = "cases") -> DataFrame:
+    """An extract (the cases by default) as a stream of files, oldest first, with its declared schema.
 
     A micro-batch takes as many files as fit ``max_bytes_per_trigger``, one at least.
     """
-    reader = spark.readStream.schema(CASES).option("latestFirst", "false").option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("latestFirst", "false").option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, path: str, max_bytes_per_trigger: int = 64 * 1024**3) -> DataFrame:
-    """Stream the case table at ``path``, a folder of files or a single file."""
-    files = spark.read.schema(CASES).parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
-    if single:
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return case_stream(spark, folder, file_glob=name, max_bytes_per_trigger=max_bytes_per_trigger)
-    return case_stream(spark, path, max_bytes_per_trigger=max_bytes_per_trigger)
+def table_stream(spark: SparkSession, path: str, max_bytes_per_trigger: int = 64 * 1024**3, name: str = "cases") -> DataFrame:
+    """Stream the extract ``name`` at ``path``, a folder of files or a single file."""
+    folder, file_glob = path, None
+    if is_file(spark, path):
+        folder, file_glob = path.rstrip("/").rsplit("/", 1)
+    return case_stream(spark, folder, file_glob, max_bytes_per_trigger, name)
 
 
 def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
@@ -64,13 +65,16 @@ def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "appen
 
 def reportable_stream(stream: DataFrame, info: DataFrame, fields: DataFrame,
                       rules: RuleSet = WEEKLY_RULES) -> DataFrame:
-    """Streamed case rows joined to static details, filtered by every rule but the window.
+    """Streamed case rows joined to details, filtered by every rule but the window.
+
+    Streamed details are joined as they arrive; the join's state keeps both sides for good, as
+    either may come first by any time.
 
     Output: run_date, the five report columns and the grouping keys.
     """
     details = info.where(all_pass(info_rules(rules).values())).select("case_id", "case_type", "address")
     blocked = field_filter_flags(fields, rules).where(~F.col("allowed")).select("case_id")
-    details = checkpointed(details)
+    details = details if details.isStreaming else checkpointed(details)
     blocked = checkpointed(blocked)
     kept = (
         stream.where(F.col("case_ts").isNotNull() & all_pass(case_rules(rules).values()))
@@ -104,6 +108,42 @@ def incremental_stream(stream: DataFrame, info: DataFrame, fields: DataFrame, ou
     return _run(rows.select("run_date", *REPORT_COLUMNS), out_path, checkpoint)
 
 
+def stream_cases_and_details(cases: DataFrame, deliveries: DataFrame, fields: DataFrame, out_path: str,
+                             checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
+    """Append each report row once, under its Monday run, when both the case and its details are there.
+
+    Both extracts are streams, and either side may arrive first. A case meets every version of its
+    details, replaced ones too, so the groups reported don't depend on the order of arrival.
+    """
+    return incremental_stream(cases, deliveries, fields, out_path, checkpoint, rules)
+
+
+def stream_current_details(deliveries: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the table at ``table_path`` at each case's latest delivery: its distinct rows of greatest loaded_at.
+
+    Each micro-batch is merged with the table into a new one, which then replaces it as a whole, so
+    readers find a complete table after every batch. Merging the same rows again changes nothing:
+    a batch that is repeated after a stop, and deliveries in any order, give the same table. A
+    batch rewrites the whole table; let it hold a night's deliveries, not single ones.
+    """
+    newest = Window.partitionBy("case_id").orderBy(F.desc("loaded_at"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*DETAIL_DELIVERIES.fieldNames())
+        if finish_replacement(spark, table_path):
+            rows = rows.unionByName(spark.read.schema(DETAIL_DELIVERIES).parquet(table_path))
+        current = rows.distinct().withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age")
+        replace_folder(spark, table_path, current.write.mode("overwrite").parquet)
+
+    return (
+        deliveries.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
                          checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
     """Running count of distinct report rows per Monday run.

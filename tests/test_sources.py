@@ -16,6 +16,7 @@ from caseline.sources.jdbc import jdbc_scan, jdbc_write, window_predicates
 from caseline.sources.sinks import read_published, report_sink
 from caseline.sources.stored_sql import parameterized_query
 from caseline.sources.tables import SchemaMismatch, load_case_tables, read_table, table_scan
+from caseline.sources.whole import finish_replacement, replace_folder
 
 D = dt.date
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -124,6 +125,26 @@ def test_parquet_sink_keeps_types(spark, scratch):
         report_sink(spark.createDataFrame(rows, REPORT), scratch, D(2024, 1, 8), D(2024, 1, 14), "xlsx")
 
 
+def test_failed_write_leaves_the_earlier_report(spark, scratch):
+    df = spark.createDataFrame([(str(i), D(2024, 1, 8), "t", "a", "x") for i in range(20)], REPORT)
+    path = report_sink(df, scratch, D(2024, 1, 8), D(2024, 1, 14))
+    failing = df.withColumn("title", F.when(F.col("case_number") != "19", "new").otherwise(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception, match="made to fail"):
+        report_sink(failing, scratch, D(2024, 1, 8), D(2024, 1, 14))
+    assert {r.Titel for r in read_published(spark, path).collect()} == {"x"}
+    report_sink(df.limit(3), scratch, D(2024, 1, 8), D(2024, 1, 14))
+    assert read_published(spark, path).count() == 3
+
+
+def test_replacement_finished_after_a_stop(spark, scratch):
+    path, rows = f"{scratch}/tables/one", spark.range(5)
+    assert not finish_replacement(spark, path)
+    rows.write.parquet(f"{scratch}/_tables/next/one")  # as if stopped after the old table had moved away
+    assert finish_replacement(spark, path) and spark.read.parquet(path).count() == 5
+    replace_folder(spark, path, spark.read.parquet(path).where("id > 2").write.mode("overwrite").parquet)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_report_from_a_database(spark, sf0001):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
     for name in ("cases", "case_info", "case_fields"):
