@@ -8,6 +8,7 @@ are longer, how many tokens are kept when texts are truncated, and the quantiles
 from __future__ import annotations
 
 import base64
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,10 @@ PIECE = 100_000
 """Longer texts are encoded in pieces of about this many characters, cut before a space."""
 
 
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+"""Runs of white space that are encoded without the split pattern, which would exhaust the stack on them."""
+
+
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Token ranks from a file with a base64 token and its rank on each line."""
     lines = Path(path).read_bytes().splitlines()
@@ -44,6 +49,21 @@ def _pieces(text: str) -> list[str]:
     return [*pieces, text[at:]]
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Exact number of tokens of a text of any length.
+
+    The split pattern takes a run of white space as one piece, but for its last character if more
+    text follows.
+    """
+    count, at = 0, 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += sum(len(encoding.encode_ordinary(p)) for p in _pieces(text[at : run.start()]))
+        count += len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return count + sum(len(encoding.encode_ordinary(p)) for p in _pieces(text[at:]))
+
+
 def with_token_count(docs: DataFrame, vocabulary: dict[bytes, int], text_column: str = "text", name: str = "tokens") -> DataFrame:
     """``docs`` without its text but with the text's exact number of tokens; a null text has none.
 
@@ -57,7 +77,7 @@ def with_token_count(docs: DataFrame, vocabulary: dict[bytes, int], text_column:
     def count(batches: Batches) -> Batches:
         encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         for batch in batches:
-            tokens = [sum(len(encoding.encode_ordinary(p)) for p in _pieces(text.as_py() or "")) for text in batch.column(position)]
+            tokens = [count_tokens(encoding, text.as_py() or "") for text in batch.column(position)]
             columns = [c for i, c in enumerate(batch.columns) if i != position]
             yield pa.record_batch([*columns, pa.array(tokens, pa.int64())], schema.names)
 

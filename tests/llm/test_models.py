@@ -12,7 +12,7 @@ import tiktoken
 from caseline.llm.language import fit_languages, identify_languages
 from caseline.llm.nearest import nearest_neighbours, usable_vectors
 from caseline.llm.secret_scan import TAGGED, find_secrets, train_tags
-from caseline.llm.token_counts import PIECE, WORD_PATTERN, length_table, read_vocabulary, with_token_count
+from caseline.llm.token_counts import PIECE, WORD_PATTERN, count_tokens, length_table, read_vocabulary, with_token_count
 
 WORDS = {"en": "the of and house street with morning people thing water".split(), "da": "og det ikke været hus gade også mennesker vandet på".split()}
 
@@ -96,6 +96,16 @@ def test_neighbours_spread_over_many_lists(spark):
     assert len(got) == len(best) and len(got & best) >= 0.9 * len(best)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t \n", "\u00a0"])
+def test_long_white_space(blank):
+    ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a{}b", "a {} 1", "{}!", "x{}", "{}", "a{}\x1cb{}c"):
+        text = text.replace("{}", blank * 1500)
+        assert count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert count_tokens(encoding, f"a{blank * 1_200_000}b") > 2
+
+
 def test_token_lengths(spark):
     ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoding = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
