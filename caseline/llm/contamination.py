@@ -114,12 +114,15 @@ def benchmark_hits(
     new = ["n_words", "n_hit", "items"]
     kept = docs.drop(*new)
     position = kept.columns.index(text_column)
+    state = "hit"
+    while state in kept.columns:
+        state += "_"
     out = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"),
-                            "items": F.array().cast("array<string>"), "hit": F.lit(None).cast("binary")})
+                            "items": F.array().cast("array<string>"), state: F.lit(None).cast("binary")})
     for part in _parts(items, part_bytes):
         searches = spark.sparkContext.broadcast(part)
         out = out.mapInArrow(lambda batches, s=searches: _search(batches, position, s.value, length), out.schema)
-    return out.drop("hit")
+    return out.drop(state)
 
 
 def _parts(items: DataFrame, part_bytes: int):

@@ -29,12 +29,14 @@ def shard_by_size(
     ``docs`` named shard or slot are replaced. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    rows = docs.drop("shard", "slot").withColumns({"_key": F.coalesce(key.cast("long"), F.lit(0)), "_size": size.cast("long")})
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]).alias("doc"), F.col(id_column).alias("_id"),
+        F.coalesce(key.cast("long"), F.lit(0)).alias("_key"), size.cast("long").alias("_size"))
     n, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("_size"), F.lit(0))).first()
     ranges = shards * ranges_per_shard
     # Half of the sample goes by size and half by number, so that many tiny documents are cut up as well.
     weight = ranges * sample_per_range * (F.col("_size") / max(1, total) + 1 / max(1, n)) / 2
-    chance = F.pmod(F.xxhash64(id_column, "_key", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    chance = F.pmod(F.xxhash64("_id", "_key", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     sample = rows.where(chance < weight).select("_key", F.greatest(weight, F.lit(1.0)).alias("w")).toPandas()
     splitters = _splitters(sample["_key"].to_numpy(np.int64), sample["w"].to_numpy(float), ranges)
 
@@ -48,7 +50,7 @@ def shard_by_size(
     parts = {r._range: int(max(1, -(-r["size"] * ranges // (2 * total)), -(-r.n * ranges // (2 * n)))) for r in full}
     divided = F.broadcast(spark.createDataFrame([(k, v) for k, v in parts.items() if v > 1], "_range int, _parts int"))
     rows = rows.join(divided, "_range", "left").withColumn(
-        "_part", F.pmod(F.xxhash64(id_column, F.lit(seed + 1)), F.coalesce("_parts", F.lit(1))).cast("int")
+        "_part", F.pmod(F.xxhash64("_id", F.lit(seed + 1)), F.coalesce("_parts", F.lit(1))).cast("int")
     ).drop("_parts")
 
     units = rows.groupBy("_range", "_part").agg(F.count(F.lit(1)).alias("n"), F.sum("_size").alias("size")).collect()
@@ -59,11 +61,10 @@ def shard_by_size(
         before += u["size"]
         filled[shard] += u.n
     places = F.broadcast(spark.createDataFrame(places, "_range int, _part int, shard int, _first long"))
-    number = F.row_number().over(Window.partitionBy("_range", "_part").orderBy("_key", id_column))
+    number = F.row_number().over(Window.partitionBy("_range", "_part").orderBy("_key", "_id"))
     return (
         rows.join(places, ["_range", "_part"])
-        .withColumn("slot", F.col("_first") + number - 1)
-        .drop("_range", "_part", "_key", "_size", "_first")
+        .select("doc.*", "shard", (F.col("_first") + number - 1).alias("slot"))
     )
 
 
