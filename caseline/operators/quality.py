@@ -23,7 +23,7 @@ from caseline.operators.rules import (
     passes,
     window_filter,
 )
-from caseline.operators.skew import hot_keys, left_join_many, repeat_rows, skew_join
+from caseline.operators.skew import hot_keys, left_join_many, repeat_rows, skew_join, with_salt_draw
 from caseline.schemas import CASES
 
 CASE_COLUMNS = [f.name for f in CASES.fields]
@@ -180,7 +180,7 @@ def excluded_rows_audit(
     Columns: case_id, class_code, case_type, title, field_value, first_rule.
     """
     pairs = _window_pairs(cases, info, date_from, date_to, rules)
-    window_fields = fields.select("case_id", "field_value").join(pairs.select("case_id"), "case_id", "left_semi")
+    window_fields = with_salt_draw(fields.select("case_id", "field_value")).join(pairs.select("case_id"), "case_id", "left_semi")
     joined = left_join_many(pairs, window_fields, "case_id", "_has_field", **skew_options)
     p3 = F.when(~F.col("_has_field"), F.lit(True)).otherwise(field_allowed(rules))
     first = F.when(~F.col("_p2"), 2).when(~p3, 3)

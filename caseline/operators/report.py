@@ -31,7 +31,7 @@ from caseline.operators.rules import (
     info_rules,
     window_filter,
 )
-from caseline.operators.skew import skew_join
+from caseline.operators.skew import SALT, skew_join, with_salt_draw
 from caseline.schemas import REPORT_COLUMNS
 from caseline.session import checkpointed
 
@@ -167,8 +167,8 @@ def apply_rules(
     pairs = c.join(i, "case_id", "inner")
     # Only the window's field rows matter; the semi join lets a bloom filter of the window's
     # ids prune the field scan before hot keys are counted and rows are shuffled.
-    window_fields = fields.join(c.select("case_id"), "case_id", "left_semi")
-    allowed = window_fields.where(field_allowed(rules)).select("case_id", "field_value")
+    window_fields = with_salt_draw(fields).join(c.select("case_id"), "case_id", "left_semi")
+    allowed = window_fields.where(field_allowed(rules)).select("case_id", "field_value", SALT)
     with_field = skew_join(pairs, allowed, "case_id", "inner", **skew_options)
     without_field = pairs.join(window_fields.select("case_id").distinct(), "case_id", "left_anti").withColumn(
         "field_value", F.lit(None).cast("string")

@@ -32,6 +32,15 @@ def hot_keys(big: DataFrame, key: str, min_rows: int = 1_000_000) -> DataFrame:
     return checkpointed(counts.where((F.col("_n") >= min_rows) & F.col(key).isNotNull()))
 
 
+def with_salt_draw(rows: DataFrame, seed: int = 7) -> DataFrame:
+    """``rows`` with the random number that ``skew_join`` turns into a salt.
+
+    Rows that pass a shuffle on their way to the join need it before: a task that runs again may
+    get them in another order and would give them other numbers, which loses or doubles rows.
+    """
+    return rows.withColumn(SALT, F.rand(seed))
+
+
 def skew_join(
     small: DataFrame,
     big: DataFrame,
@@ -46,12 +55,14 @@ def skew_join(
 
     ``how`` is ``inner`` (small joined to big), or ``left_semi`` / ``left_anti``, which keep
     or drop rows of ``big`` by whether ``small`` has their key. Outer joins are built from
-    these by the callers, so that unmatched rows are never multiplied by salts.
+    these by the callers, so that unmatched rows are never multiplied by salts. ``big`` must come
+    straight from its files, or from ``with_salt_draw`` if it was shuffled since.
     """
     if hot is None:
         hot = hot_keys(big, key, min_rows=min_rows)
     n_hot = hot.count()
     if not n_hot:
+        big = big.drop(SALT)
         if how == "inner":
             return small.join(big, key, "inner")
         return big.join(small.select(key).distinct(), key, how)
@@ -59,9 +70,10 @@ def skew_join(
     salts = hot.select(key, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias(SALTS))
     if n_hot <= BROADCAST_KEYS:
         salts = F.broadcast(salts)
-    # Drawn where the rows are read, before any shuffle of this join: a task that runs again
-    # on the same input split draws the same numbers.
-    big_salted = big.withColumn(SALT, F.rand(seed)).join(salts, key, "left").withColumn(
+    # Drawn where the rows are read: a task that runs again on the same input split draws the
+    # same numbers.
+    drawn = big if SALT in big.columns else with_salt_draw(big, seed)
+    big_salted = drawn.join(salts, key, "left").withColumn(
         SALT, F.coalesce(F.floor(F.col(SALT) * F.col(SALTS)), F.lit(0)).cast("int")
     ).drop(SALTS)
     partner = small if how == "inner" else small.select(key).distinct()
@@ -92,7 +104,7 @@ def left_join_many(
     join against right's distinct keys, which are pre-aggregated and so never skewed).
     ``matched_flag`` names a boolean column telling the two kinds of row apart.
     """
-    right_cols = [c for c in right.columns if c != key]
+    right_cols = [c for c in right.columns if c not in (key, SALT)]
     matched = skew_join(left, right, key, "inner", hot=hot, **skew_options).withColumn(
         matched_flag, F.lit(True)
     )

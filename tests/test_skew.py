@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from caseline.operators.joins import join_fields
+from caseline.operators.quality import excluded_rows_audit
+from caseline.operators.report import apply_rules
 from caseline.operators.skew import hot_keys, repeat_rows, skew_join
-from caseline.sources.tables import table_scan
+from caseline.sources.tables import load_case_tables, table_scan
 
 
 def _multiset(df):
@@ -58,3 +61,21 @@ def test_repeat_rows(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 25)], "k string, n int")
     out = Counter(r["k"] for r in repeat_rows(df, "n", chunk=3).collect())
     assert out == {"b": 1, "c": 7, "d": 25}
+
+
+def test_salts_are_drawn_before_any_shuffle(spark, sf0001):
+    """Shuffled rows may reach a repeated task in another order, so no random number may follow one."""
+    t = load_case_tables(spark, sf0001)
+    window = (dt.date(2024, 1, 8), dt.date(2024, 12, 29))
+    for audit in (apply_rules, excluded_rows_audit):
+        split = audit(t.cases, t.info, t.fields, *window, min_rows=20, rows_per_salt=5)
+        assert Counter(split.collect()) == Counter(audit(t.cases, t.info, t.fields, *window).collect())
+        below = None
+        for line in split._jdf.queryExecution().optimizedPlan().toString().splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            if "rand(" in line:
+                below = depth
+            elif below is not None and depth > below:
+                assert "Join" not in line and "Aggregate" not in line
+            else:
+                below = None
