@@ -77,10 +77,13 @@ def fit_languages(
     Rows with a null language, a null text or a text without letters are not used. Texts are
     rejected below ``rejection`` times the smallest cosine of a training text.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_column).alias("id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & has_letter("text"))
-    chosen = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
+    # First within buckets, so that no task ranks all texts of a language.
+    chosen = rows.select("id", "lang", F.xxhash64("id").alias("place"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(64)).alias("bucket"))
+    for group in (["lang", "bucket"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("place", "id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
     chosen = rows.join(F.broadcast(chosen.select("id").distinct()), "id")
 
     def count(batches: Batches) -> Batches:
@@ -133,24 +136,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("language", "similarity", "rejected")
-    position = kept.columns.index(text_column)
-    out = kept.withColumns({"language": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double"), "rejected": has_letter(text_column)})
-    schema = out.schema
 
-    def predict(batches: Batches) -> Batches:
+    # Only texts go to Python and only answers come back; the other columns stay where they are.
+    @F.arrow_udf("language string, similarity double, rejected boolean")
+    def nearest(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
-        for batch in batches:
-            # Texts return in small slices, which bounds what each task holds of them.
-            for row, counts in ngram_counts(batch.column(position)):
-                part = batch.slice(row, len(counts))
-                letter = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False)
-                nearest, cosine = np.full(len(counts), -1), np.zeros(len(counts))
-                if known.languages:
+        for texts, letters in columns:
+            letter = letters.to_numpy(zero_copy_only=False).astype(bool)
+            centroid, cosine = np.full(len(texts), -1), np.zeros(len(texts))
+            if known.languages:
+                for row, counts in ngram_counts(texts):
                     near = known.vectors(counts) @ known.centroids.T
-                    nearest, cosine = np.where(letter, near.argmax(1), -1), np.where(letter, near.max(1), 0)
-                cosine = np.clip(cosine.astype(float), 0, 1)
-                rejected = ~letter | (cosine < known.least)
-                yield pa.record_batch([*part.columns[:-1], pa.array(names[nearest], pa.string()), pa.array(cosine), pa.array(rejected)], schema.names)
-
-    return kept.withColumn("rejected", has_letter(text_column)).mapInArrow(predict, schema)
+                    centroid[row : row + len(counts)], cosine[row : row + len(counts)] = near.argmax(1), near.max(1)
+            centroid, cosine = np.where(letter, centroid, -1), np.where(letter, np.clip(cosine, 0, 1), 0)
+            yield pa.StructArray.from_arrays(
+                [pa.array(names[centroid], pa.string()), pa.array(cosine), pa.array(~letter | (cosine < known.least))],
+                ["language", "similarity", "rejected"])
+
+    # Spark would otherwise ask again for each use of the answer.
+    answer = nearest.asNondeterministic()(F.col(text_column), has_letter(text_column))
+    return kept.withColumn("rejected", answer).select(
+        *[F.col(f"`{c}`") for c in kept.columns], "rejected.language", "rejected.similarity", "rejected.rejected")

@@ -66,8 +66,9 @@ def mixed_order(sized: DataFrame, targets: DataFrame, block: int = 2048, seed: i
     """The training order: pieces of documents, by slot.
 
     ``sized`` has (key, id, source, size) as ``document_sizes`` returns them, ``targets`` what
-    ``source_targets`` returns. Columns: slot, source, key, id, first_word, n_words. A slot holds one block of one source. Each source
-    gives its target, rounded down to whole words. The same input gives the same order.
+    ``source_targets`` returns. Columns: slot, source, key, id, first_word, n_words, position. A
+    slot holds one block of one source; position orders all pieces, by slot and within it. Each
+    source gives its target, rounded down to whole words. The same input gives the same order.
 
     Documents of size 0 are in no piece. A null source is a source of its own. Rows that
     repeat an id or have none are taken as separate documents; only ``key`` tells them apart.
@@ -124,7 +125,7 @@ def mixed_order(sized: DataFrame, targets: DataFrame, block: int = 2048, seed: i
     return (
         turns.join(pieces, ["number", "block"])
         .select("slot", "source", "key", "id", (F.col("a") - F.col("start")).alias("first_word"),
-                (F.least("b", "until") - F.col("a")).alias("n_words"))
+                (F.least("b", "until") - F.col("a")).alias("n_words"), (F.col("slot") * block + F.col("a") % block).alias("position"))
         .where("n_words > 0")
     )
 

@@ -34,15 +34,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn, and the slot where it first comes."""
     sized = document_sizes(_table(spark, tables_dir, "documents"))
     targets = source_targets(sized, weights=(5, 2, 1))
-    taken = mixed_order(sized, targets).groupBy("key").agg(F.sum("n_words").alias("taken"))
+    taken = mixed_order(sized, targets).groupBy("key").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     goals = F.broadcast(targets.select(F.col("source").alias("of"), "source_size", "target"))
     return (
         sized.join(taken, "key", "left")
         .join(goals, F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
     )
 
 
