@@ -46,25 +46,31 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents as the mix of sources takes them.
+    """Repeats or leaves out documents as the mix of sources takes them, and adds their mix_position.
 
     Documents that the mix cuts, at most a few of each source, are rounded to whole ones. Rows
     are stored with a key of their own, so those that repeat an id or have none count one by one.
+    Each repeat has the position where the mix starts the document once more.
     """
+    docs = docs.drop("mix_position")
     keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("doc")))
     sized = document_sizes(keyed, "doc.doc_id", "doc.text", "doc.source", "key")
     pieces = mixed_order(sized, source_targets(sized, weights=(5, 2, 1)))
-    taken = pieces.groupBy("key").agg(F.sum("n_words").alias("taken"))
-    times = sized.join(taken, "key").select(
-        "key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy")
-    return keyed.join(times.where("times > 0"), "key").select("doc", copies).select("doc.*")
+    starts = F.collect_list(F.when(F.col("first_word") == 0, F.col("position")))  # at most one for each pass over the source
+    taken = pieces.groupBy("key").agg(F.sum("n_words").alias("taken"), F.array_sort(starts).alias("starts"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    places = sized.join(taken, "key").where(times > 0).select("key", F.slice("starts", F.lit(1), times).alias("starts"))
+    return keyed.join(places, "key").select("doc", F.explode("starts").alias("mix_position")).select("doc.*", "mix_position")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deals the documents to 16 shards of nearly equal bytes and numbers them within each."""
-    text = F.coalesce("text", F.lit(""))
-    return shard_by_size(docs, F.xxhash64("text"), F.octet_length(text) + 1)
+    """Cuts the mix into 16 shards of nearly equal bytes and numbers the documents of each in the order of the mix.
+
+    Documents that come without a mix_position are ordered by a hash of their text.
+    """
+    bound_batches(spark)
+    order = F.col("mix_position") if "mix_position" in docs.columns else F.xxhash64("text")
+    return shard_by_size(docs, order, F.octet_length(F.coalesce("text", F.lit(""))) + 1)
 
 
 STAGES = [
