@@ -71,14 +71,13 @@ def similar_groups(
     while True:
         found = stored(_proposals(entries, patterns, groups, tested, percent, tries))
         proposed = stored(found.select("a", "b").distinct())
-        # A list without a possible pair now has none later.
-        entries, tries = entries.join(found.select("token").distinct(), "token", "left_semi"), tries * 64
         if proposed.isEmpty():
             break
         confirmed = _confirmed(proposed, known, shingle, percent)
         links = stored(links.union(confirmed))
         tested = stored(tested.union(proposed))
         groups = stored(connected_components(links))
+        entries, tries = stored(_unsettled(entries, found, groups)), tries * 64
     groups = connected_components(links) if groups is None else groups
     return sets.join(groups, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
@@ -256,6 +255,18 @@ def _without_equal_lists(entries: DataFrame) -> DataFrame:
     return entries.join(first.select("kept.token"), "token", "left_semi")
 
 
+def _unsettled(entries: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that may still link two groups.
+
+    A list without a possible pair now has none later, and groups never part again, so a list
+    whose sets all belong together is done.
+    """
+    group = F.coalesce("component", "id")
+    several = entries.join(groups, "id", "left").groupBy("token").agg(F.min(group).alias("g1"), F.max(group).alias("g2"))
+    several = several.where("g1 <> g2").join(found.select("token").distinct(), "token", "left_semi")
+    return entries.join(several.select("token"), "token", "left_semi")
+
+
 def _proposals(
     entries: DataFrame, patterns: DataFrame, groups: DataFrame | None, tested: DataFrame, percent: int, tries: int
 ) -> DataFrame:
