@@ -32,7 +32,7 @@ _LETTER[128:] = np.arange(128, 256)
 
 def ngram_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, counts) of consecutive texts: a row of hashed n-gram counts for each."""
-    for row, data, offsets in byte_slices(column, texts=500):
+    for row, data, offsets in byte_slices(column, texts=50):
         texts = len(offsets) - 1
         # A gap before and after each text keeps n-grams from spanning two texts.
         text = np.repeat(np.arange(texts), np.diff(offsets))

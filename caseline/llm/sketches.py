@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 Batches = Iterator[pa.RecordBatch]
 
 
-def bound_batches(spark: SparkSession, megabytes: int = 8) -> None:
+def bound_batches(spark: SparkSession, megabytes: int = 2) -> None:
     """Limits the size of the batches in which this session hands rows to Python.
 
     Both sides of the exchange hold a few batches for each running task. A batch of long texts
