@@ -144,6 +144,15 @@ def stream_current_details(deliveries: DataFrame, table_path: str, checkpoint: s
     )
 
 
+def _replace_counts(counts: DataFrame, path: str) -> None:
+    """Write a table of one row per run date as one file.
+
+    The rows are shuffled to the writing task, so each state partition is counted in a task of its
+    own. ``coalesce(1)`` would count them all in the writing task.
+    """
+    counts.repartition(1).write.mode("overwrite").parquet(path)
+
+
 def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame, out_path: str,
                          checkpoint: str, rules: RuleSet = WEEKLY_RULES) -> StreamingQuery:
     """Running count of distinct report rows per Monday run.
@@ -179,8 +188,8 @@ def stream_notices(stream: DataFrame, info: DataFrame, fields: DataFrame, out_pa
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         week = F.weekofyear("run_date")
-        batch.select("run_date", "rows", week.alias("week"), notice_message(F.col("rows"), week).alias("message")) \
-            .coalesce(1).write.mode("overwrite").parquet(out_path)
+        message = notice_message(F.col("rows"), week).alias("message")
+        _replace_counts(batch.select("run_date", "rows", week.alias("week"), message), out_path)
 
     return (
         counts.writeStream.outputMode("complete")

@@ -6,6 +6,7 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseline.functions.text import match_key
@@ -126,3 +127,16 @@ def test_stream_notices_restart(spark, sf0001, scratch):
         for r in counts
     }
     assert got == want
+
+
+@pytest.mark.parametrize("start", [ST.stream_notices])
+def test_each_state_partition_is_counted_in_its_own_task(spark, sf0001, scratch, start):
+    tables = load_case_tables(spark, sf0001)
+    _stage(f"{scratch}/live", _split_extract(spark, sf0001, f"{scratch}/all", 1))
+    query = start(ST.case_stream(spark, f"{scratch}/live"), tables.info, tables.fields, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    tracker, partitions = spark.sparkContext.statusTracker(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [tracker.getStageInfo(s).numTasks for s in sorted(stages)]
+    # Distinct rows, their counts by run date, and the table's single file.
+    assert tasks[-3:] == [partitions, partitions, 1]
