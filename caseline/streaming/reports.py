@@ -164,7 +164,7 @@ def stream_weekly_counts(stream: DataFrame, info: DataFrame, fields: DataFrame,
     counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        _replace_counts(batch, out_path)
 
     return (
         counts.writeStream.outputMode("complete")

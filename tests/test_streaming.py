@@ -129,7 +129,7 @@ def test_stream_notices_restart(spark, sf0001, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("start", [ST.stream_notices])
+@pytest.mark.parametrize("start", [ST.stream_notices, ST.stream_weekly_counts])
 def test_each_state_partition_is_counted_in_its_own_task(spark, sf0001, scratch, start):
     tables = load_case_tables(spark, sf0001)
     _stage(f"{scratch}/live", _split_extract(spark, sf0001, f"{scratch}/all", 1))
